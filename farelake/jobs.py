@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.plans import cleaning, reports
+from farelake.plans import analytics, approximate, cleaning, reports
 from farelake.sources.files import read_table
 
 ITINERARIES = "itineraries"
@@ -92,3 +92,90 @@ def airport_monthly_cumulative_income(spark: SparkSession, data_dir: str) -> Dat
 
 def airport_avg_fare_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.airport_avg_fare_rank(cleaned(spark, data_dir))
+
+
+# Further fare analytics.
+
+
+def cleaned_with_search_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows whose search date is a valid date, with it typed."""
+    return cleaning.clean_with_search_date(raw_itineraries(spark, data_dir))
+
+
+def route_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.route_fare_percentiles(cleaned(spark, data_dir))
+
+
+def route_distinct_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.route_distinct_legs(cleaned(spark, data_dir))
+
+
+def fare_by_days_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fare_by_days_ahead(cleaned_with_search_date(spark, data_dir))
+
+
+def cheapest_itinerary_per_route_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cheapest_itinerary_per_route_day(cleaned(spark, data_dir))
+
+
+def top_routes_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_routes_by_income(cleaned(spark, data_dir))
+
+
+def leg_fare_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.leg_fare_changes(cleaned_with_search_date(spark, data_dir))
+
+
+def nonstop_fare_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.nonstop_fare_premium(cleaned(spark, data_dir))
+
+
+def fare_outliers_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fare_outliers_by_route(cleaned(spark, data_dir))
+
+
+def route_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.route_monthly_rollup(cleaned(spark, data_dir))
+
+
+def weekday_fare_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekday_fare_profile(cleaned(spark, data_dir))
+
+
+def fare_per_mile_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fare_per_mile_by_route(cleaned(spark, data_dir))
+
+
+def fare_by_seats_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.fare_by_seats_remaining(cleaned(spark, data_dir))
+
+
+def route_fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.route_fare_histogram(cleaned(spark, data_dir))
+
+
+def monthly_route_fare_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_route_fare_trend(cleaned(spark, data_dir))
+
+
+def airport_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.airport_destination_counts(cleaned(spark, data_dir))
+
+
+# Approximate summaries and sampling.
+
+
+def route_fare_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.route_fare_quantiles_approx(cleaned(spark, data_dir))
+
+
+def route_distinct_legs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.route_distinct_legs_approx(cleaned(spark, data_dir))
+
+
+def heavy_hitter_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.heavy_hitter_routes_approx(cleaned(spark, data_dir))
+
+
+def stratified_itinerary_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.stratified_itinerary_sample(cleaned(spark, data_dir))

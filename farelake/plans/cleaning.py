@@ -159,3 +159,10 @@ def all_kept(raw: DataFrame) -> Column:
     """TRUE for raw rows that cleaning keeps."""
     typed = typed_columns()
     return reduce(lambda a, b: a & b, [e.isNotNull() for e in typed.values()])
+
+
+def clean_with_search_date(raw: DataFrame) -> DataFrame:
+    """Cleaned rows whose raw searchDate is also a yyyy-MM-dd date, with ``searchDate`` typed."""
+    typed = typed_columns()
+    selected = raw.select(*[e.alias(n) for n, e in typed.items()], iso_date("searchDate").alias("searchDate"))
+    return selected.dropna(how="any")
