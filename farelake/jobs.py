@@ -10,8 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.plans import analytics, approximate, cleaning, reports
-from farelake.sources.files import read_table
+from farelake.plans import analytics, approximate, cleaning, pipeline, reports
+from farelake.session import scratch
+from farelake.sources.files import read_table, read_zone
+from farelake.sources.messages import decode_messages, publish_messages, read_messages
+from farelake.streaming import jobs as stream_jobs
+from farelake.streaming import transforms
+from farelake.streaming.sinks import JdbcTable, result_store
 
 ITINERARIES = "itineraries"
 TRIP_SEGMENTS = "trip_segments"
@@ -179,3 +184,158 @@ def heavy_hitter_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_itinerary_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.stratified_itinerary_sample(cleaned(spark, data_dir))
+
+
+# Pipeline steps that write zones and tables.
+
+
+def ingest_raw_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the export in a raw zone twice (the second load replaces the first) and read it back."""
+    zone = f"{scratch(spark, 'raw_zone')}/itineraries"
+    export = raw_itineraries(spark, data_dir)
+    pipeline.ingest_raw(export, zone)
+    return pipeline.ingest_raw(export, zone)
+
+
+def quarantine_bad_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the transformed zone and, beside it, the rows cleaning drops; return the latter."""
+    root = scratch(spark, "zones")
+    pipeline.transform_zone(raw_itineraries(spark, data_dir), f"{root}/transformed", f"{root}/quarantine")
+    return cleaning.quarantine_summary(read_zone(spark, f"{root}/quarantine", "parquet"))
+
+
+def nightly_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run land, clean and the ten reports twice into the same zones and database; report the counts."""
+    root = scratch(spark, "nightly")
+    store = _report_store(spark, root)
+    export = raw_itineraries(spark, data_dir)
+    pipeline.nightly_report_run(export, f"{root}/raw", f"{root}/transformed", store)
+    return pipeline.nightly_report_run(export, f"{root}/raw", f"{root}/transformed", store)
+
+
+def export_report_to_database(spark: SparkSession, data_dir: str, report: str = "airport_monthly_cumulative_income") -> DataFrame:
+    """Store a report as a database table twice in a row and read the table back."""
+    table = result_store(spark, report)
+    built = reports.REPORTS[report](cleaned(spark, data_dir))
+    if isinstance(table, JdbcTable):
+        pipeline.export_report(built, table.url, table.table, table.properties)
+        return pipeline.export_report(built, table.url, table.table, table.properties)
+    table.replace(built)
+    table.replace(built)
+    return table.read(spark).drop("batch_id")
+
+
+def clean_zone_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned rows by flight month (twice, replacing the months) and read the zone back."""
+    zone = f"{scratch(spark, 'monthly_zone')}/itineraries"
+    clean = cleaned(spark, data_dir)
+    pipeline.clean_zone_by_month(clean, zone)
+    return pipeline.clean_zone_by_month(clean, zone)
+
+
+def leg_latest_fare_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the load into an empty latest-offer table, then merge it again (a no-op)."""
+    table = pipeline.LatestFareTable(spark, scratch(spark, "latest_fares"))
+    load = cleaned_with_search_date(spark, data_dir)
+    table.merge(load)
+    return table.merge(load)
+
+
+def _report_store(spark: SparkSession, root: str) -> pipeline.ReportStore:
+    store = result_store(spark, "reports")
+    if isinstance(store, JdbcTable):
+        return pipeline.ReportStore(url=store.url, properties=store.properties)
+    return pipeline.ReportStore(folder=f"{root}/reports")
+
+
+# Trip-message jobs.
+
+
+def _records(spark: SparkSession, data_dir: str, stream: bool = True) -> DataFrame:
+    return read_messages(spark, "parquet", path=f"{data_dir.rstrip('/')}/{SEGMENT_MESSAGES}.parquet", stream=stream)
+
+
+def decode_segment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_messages(_records(spark, data_dir, stream=False))
+
+
+def stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch(spark, "message_quarantine")
+    return stream_jobs.quarantine_stream(_records(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+
+
+def publish_segment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every trip of the replay file as one message, here to a Parquet folder."""
+    path = f"{scratch(spark, 'published')}/messages"
+    publish_messages(read_table(spark, data_dir, TRIP_SEGMENTS), sink="parquet", path=path)
+    return spark.read.parquet(path)
+
+
+def stream_fleet_usage_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch(spark, "fleet_usage")
+    store = result_store(spark, "fleet_usage")
+    return stream_jobs.fleet_usage_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
+
+
+def stream_fleet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.fleet_usage_latest(stream_fleet_usage_changelog(spark, data_dir))
+
+
+def stream_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream trips against the connecting legs of the transformed zone (read once)."""
+    root = scratch(spark, "layovers")
+    clean = pipeline.transform_zone(raw_itineraries(spark, data_dir), f"{root}/transformed")
+    store = result_store(spark, "layovers")
+    log = stream_jobs.layovers_stream(
+        _records(spark, data_dir), transforms.connecting_legs(clean), store, f"{root}/checkpoint"
+    )
+    return log.drop("batch_id")
+
+
+def stream_daily_airline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch(spark, "daily_counts")
+    store = result_store(spark, "daily_airline_counts")
+    log = stream_jobs.daily_airline_counts_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
+    return stream_jobs.latest_daily_counts(log)
+
+
+def stream_hub_layover_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch(spark, "hub_layovers")
+    store = result_store(spark, "hub_layover_stats")
+    return stream_jobs.hub_layover_stats_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
+
+
+def stream_hourly_departures_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch(spark, "hourly_departures")
+    return stream_jobs.hourly_departures_stream(_records(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+
+
+def stream_segments_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch(spark, "segments")
+    landed = stream_jobs.segments_to_files(_records(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+    return landed.select(
+        "partition",
+        "offset",
+        "broker_timestamp",
+        "legId",
+        "firstSegmentDepartureTimeRaw",
+        "firstSegmentAirlineName",
+        "firstSegmentEquipmentDescription",
+        "departure_day",
+    )
+
+
+def stream_origin_distinct_legs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch(spark, "origin_legs")
+    store = result_store(spark, "origin_distinct_legs")
+    return stream_jobs.origin_distinct_legs_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
+
+
+def stream_dedup_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch(spark, "dedup")
+    store = result_store(spark, "first_copies")
+    return stream_jobs.dedup_retries_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
+
+
+def stream_late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.late_messages(decode_messages(_records(spark, data_dir, stream=False)))
