@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.plans import analytics, approximate, cleaning, pipeline, reports
+from farelake.plans import analytics, approximate, cleaning, models, network, pipeline, reports
 from farelake.session import scratch
 from farelake.sources.files import read_table, read_zone
 from farelake.sources.messages import decode_messages, publish_messages, read_messages
@@ -339,3 +339,41 @@ def stream_dedup_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.late_messages(decode_messages(_records(spark, data_dir, stream=False)))
+
+
+# Route network.
+
+
+def airport_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airport_reachability(cleaned(spark, data_dir))
+
+
+def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airport_pagerank(cleaned(spark, data_dir))
+
+
+def route_shortest_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.route_shortest_distance(cleaned(spark, data_dir))
+
+
+def airport_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airport_connected_components(cleaned(spark, data_dir))
+
+
+# Learned fare models.
+
+
+def fare_regression_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the fare model on the non-held-out rows, save it, and predict the held-out rows."""
+    path = f"{scratch(spark, 'models')}/fare_model"
+    return models.fare_regression(cleaned(spark, data_dir), path)
+
+
+def fare_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{scratch(spark, 'models')}/fare_anomaly_model"
+    return models.fare_anomaly_scores(cleaned(spark, data_dir), path)
+
+
+def route_fare_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{scratch(spark, 'models')}/route_clusters"
+    return models.route_fare_clusters(cleaned(spark, data_dir), model_path=path)
