@@ -27,6 +27,9 @@ OFFSET_TIMESTAMP_PATTERN = (
 )
 
 _WIDE_DECIMAL = "decimal(38,18)"
+# Largest duration part kept before the sum (larger ones cannot give an INT result).
+_PART_LIMIT = 10**12
+_INT_MAX = 2**31 - 1
 
 
 def _col(c: Column | str) -> Column:
@@ -39,18 +42,26 @@ def duration_minutes(c: Column | str, require_hours_and_minutes: bool = False) -
     Surrounding spaces are ignored; every digit of the days part counts. With
     ``require_hours_and_minutes`` the hours and the minutes must both be written, which
     reproduces the stricter historic cleaning that dropped ``PT5H`` or ``PT45M``.
+
+    One anchored pattern validates the text; the parts are then cut out with plain
+    substring functions, and a result beyond the INT range is NULL.
     """
     text = F.trim(_col(c))
     pattern = DURATION_PATTERN_STRICT if require_hours_and_minutes else DURATION_PATTERN
-    parts = [F.regexp_extract(text, pattern, i) for i in (1, 2, 3)]
+    time_part = F.when(F.instr(text, "T") > 0, F.substring_index(text, "T", -1)).otherwise(F.lit(""))
 
-    def part(p: Column) -> Column:
-        return F.when(p == "", F.lit(0).cast("decimal(38,0)")).otherwise(p.try_cast("decimal(38,0)"))
+    def number(present: Column, digits: Column) -> Column:
+        value = digits.try_cast("bigint")
+        return F.when(~present, F.lit(0).cast("bigint")).when(value <= F.lit(_PART_LIMIT), value)
 
-    days, hours, minutes = (part(p) for p in parts)
+    days = number(F.instr(text, "D") > 0, F.substring_index(F.substring(text, 2, 1 << 30), "D", 1))
+    hours = number(F.instr(time_part, "H") > 0, F.substring_index(time_part, "H", 1))
+    minutes = number(
+        F.instr(time_part, "M") > 0, F.substring_index(F.substring_index(time_part, "M", 1), "H", -1)
+    )
     total = days * 1440 + hours * 60 + minutes
-    any_part = (parts[0] != "") | (parts[1] != "") | (parts[2] != "")
-    return F.when(text.rlike(pattern) & any_part, total.try_cast("int"))
+    has_number = ~text.isin("P", "PT")
+    return F.when(text.rlike(pattern) & has_number & (total <= F.lit(_INT_MAX)), total.cast("int"))
 
 
 def whole_number(c: Column | str) -> Column:
