@@ -37,12 +37,21 @@ DECODE_CSV_OPTIONS = {
 _FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def _file_stream_path(path: str) -> str:
-    """A glob that names the same path, so the file stream source accepts a single file."""
+def _file_stream_path(spark: SparkSession, path: str) -> str:
+    """The path for the file stream source; a single file is named by an equivalent glob.
+
+    The file source watches folders; a glob matching exactly one file lets it replay a
+    table stored as one file.
+    """
     if any(ch in path for ch in "*?[{"):
         return path
-    stripped = path.rstrip("/")
-    return f"{stripped[:-1]}[{stripped[-1]}]"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        stripped = path.rstrip("/")
+        return f"{stripped[:-1]}[{stripped[-1]}]"
+    return path
 
 
 def read_messages(
@@ -67,7 +76,7 @@ def read_messages(
         reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).options(**opts)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.format(source).load(_file_stream_path(path))
+        return reader.format(source).load(_file_stream_path(spark, path))
     return spark.read.schema(TOPIC_RECORD_SCHEMA).options(**opts).format(source).load(path)
 
 
