@@ -10,16 +10,16 @@ from pyspark.sql.types import StructType
 ZONE_NULL_MARKER = "\\N"
 
 # CSV options for zone files: header line, values kept exactly (spaces included), doubled
-# quotes as the escape, and an explicit NULL marker.
+# quotes as the escape, and an explicit NULL marker; empty text is written as "".
 ZONE_CSV_OPTIONS = {
     "header": "true",
     "nullValue": ZONE_NULL_MARKER,
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+ZONE_CSV_WRITE_OPTIONS = {**ZONE_CSV_OPTIONS, "emptyValue": '""'}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,7 +66,7 @@ def write_zone(
         if replace_partitions_only:
             writer = writer.option("partitionOverwriteMode", "dynamic")
     if fmt == "csv":
-        writer.options(**ZONE_CSV_OPTIONS).csv(path)
+        writer.options(**ZONE_CSV_WRITE_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
 
