@@ -9,11 +9,15 @@ checkpoints) put their output in a new folder under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelake.plans import analytics, approximate, cleaning, models, network, pipeline, reports
+from farelake.schemas import CLEAN_ITINERARY_COLUMNS, CLEAN_ITINERARY_FIELDS
 from farelake.session import scratch
 from farelake.sources.files import read_table, read_zone
 from farelake.sources.messages import decode_messages, publish_messages, read_messages
+from farelake.sources.zones import derived_zone
 from farelake.streaming import jobs as stream_jobs
 from farelake.streaming import transforms
 from farelake.streaming.sinks import JdbcTable, result_store
@@ -22,15 +26,33 @@ ITINERARIES = "itineraries"
 TRIP_SEGMENTS = "trip_segments"
 SEGMENT_MESSAGES = "segment_messages"
 
+TRANSFORMED_SCHEMA = T.StructType(
+    [T.StructField(n, t, True) for n, t in CLEAN_ITINERARY_FIELDS] + [T.StructField("searchDate", T.DateType(), True)]
+)
+
 
 def raw_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw itinerary export, every column text."""
     return read_table(spark, data_dir, ITINERARIES)
 
 
+def transformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed transformed zone of the export: cleaned rows plus the typed search date.
+
+    Built once per state of the export and shared by every report, as the nightly
+    pipeline does, so reports scan typed Parquet instead of re-parsing text.
+    """
+    source = f"{data_dir.rstrip('/')}/{ITINERARIES}.parquet"
+    folder = derived_zone(
+        spark, source, "itineraries_transformed",
+        lambda: cleaning.clean_keeping_search_date(raw_itineraries(spark, data_dir)),
+    )
+    return spark.read.schema(TRANSFORMED_SCHEMA).parquet(folder)
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned itineraries that the reports read."""
-    return cleaning.clean_itineraries(raw_itineraries(spark, data_dir))
+    return transformed(spark, data_dir).select(*CLEAN_ITINERARY_COLUMNS)
 
 
 # Cleaning and load checks.
@@ -104,7 +126,7 @@ def airport_avg_fare_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_with_search_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows whose search date is a valid date, with it typed."""
-    return cleaning.clean_with_search_date(raw_itineraries(spark, data_dir))
+    return transformed(spark, data_dir).where(F.col("searchDate").isNotNull())
 
 
 def route_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +306,7 @@ def stream_fleet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trips against the connecting legs of the transformed zone (read once)."""
     root = scratch(spark, "layovers")
-    clean = pipeline.transform_zone(raw_itineraries(spark, data_dir), f"{root}/transformed")
+    clean = cleaned(spark, data_dir)
     store = result_store(spark, "layovers")
     log = stream_jobs.layovers_stream(
         _records(spark, data_dir), transforms.connecting_legs(clean), store, f"{root}/checkpoint"

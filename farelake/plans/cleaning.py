@@ -161,8 +161,13 @@ def all_kept(raw: DataFrame) -> Column:
     return reduce(lambda a, b: a & b, [e.isNotNull() for e in typed.values()])
 
 
-def clean_with_search_date(raw: DataFrame) -> DataFrame:
-    """Cleaned rows whose raw searchDate is also a yyyy-MM-dd date, with ``searchDate`` typed."""
+def clean_keeping_search_date(raw: DataFrame) -> DataFrame:
+    """The cleaned rows plus ``searchDate`` typed as a DATE (NULL when it does not parse)."""
     typed = typed_columns()
     selected = raw.select(*[e.alias(n) for n, e in typed.items()], iso_date("searchDate").alias("searchDate"))
-    return selected.dropna(how="any")
+    return selected.dropna(how="any", subset=list(typed))
+
+
+def clean_with_search_date(raw: DataFrame) -> DataFrame:
+    """Cleaned rows whose raw searchDate is also a yyyy-MM-dd date, with ``searchDate`` typed."""
+    return clean_keeping_search_date(raw).where(F.col("searchDate").isNotNull())
