@@ -6,9 +6,8 @@ the aggregate-and-join rewrites against it. Each statement reads the ``itinerari
 
 from __future__ import annotations
 
-# The cleaned itineraries from the raw text table.
-CLEAN_ITINERARIES = r"""
-SELECT * FROM (
+# The raw itineraries typed by the cleaning rules, before any row is dropped.
+TYPED_ITINERARIES = r"""
   SELECT
     id,
     legId,
@@ -30,7 +29,11 @@ SELECT * FROM (
     TRY_CAST(trunc(TRY_CAST(trim(seatsRemaining) AS DECIMAL(38,18))) AS INTEGER) AS seatsRemaining,
     TRY_CAST(trunc(TRY_CAST(trim(totalTravelDistance) AS DECIMAL(38,18))) AS INTEGER) AS totalTravelDistance
   FROM itineraries
-) t
+"""
+
+# The cleaned itineraries from the raw text table.
+CLEAN_ITINERARIES = r"""
+SELECT * FROM ({TYPED}) t
 WHERE id IS NOT NULL AND legId IS NOT NULL AND flightDate IS NOT NULL
   AND startingAirport IS NOT NULL AND destinationAirport IS NOT NULL AND travelDuration IS NOT NULL
   AND elapsedDays IS NOT NULL AND isNonStop IS NOT NULL AND baseFare IS NOT NULL
@@ -127,9 +130,90 @@ REPORT_BODIES = {
 }
 
 
+def typed_itineraries_sql(strict: bool = False, keep_raw: bool = False) -> str:
+    """SELECT for the typed raw itineraries; ``strict`` requires hours and minutes.
+
+    ``keep_raw`` adds every raw column again, prefixed ``raw_``, from the same row.
+    """
+    sql = TYPED_ITINERARIES.replace("{DURATION}", DURATION_BOTH if strict else DURATION_ANY)
+    if keep_raw:
+        raw = ", ".join(f"itineraries.{c} AS raw_{c}" for c in RAW_COLUMNS)
+        sql = sql.replace("\n  FROM itineraries", f",\n    {raw}\n  FROM itineraries")
+    return sql
+
+
 def clean_itineraries_sql(strict: bool = False) -> str:
     """SELECT for the cleaned itineraries; ``strict`` requires hours and minutes."""
-    return CLEAN_ITINERARIES.replace("{DURATION}", DURATION_BOTH if strict else DURATION_ANY)
+    return CLEAN_ITINERARIES.replace("{TYPED}", typed_itineraries_sql(strict))
+
+
+RAW_COLUMNS = (
+    "id", "legId", "searchDate", "flightDate", "startingAirport", "destinationAirport", "travelDuration",
+    "elapsedDays", "isNonStop", "baseFare", "totalFare", "seatsRemaining", "totalTravelDistance",
+    "segmentsDepartureTimeEpochSeconds", "segmentsArrivalTimeEpochSeconds",
+)
+TYPED_COLUMNS = (
+    "id", "legId", "flightDate", "startingAirport", "destinationAirport", "travelDuration", "elapsedDays",
+    "isNonStop", "baseFare", "totalFare", "seatsRemaining", "totalTravelDistance",
+)
+
+INGEST_RAW_ITINERARIES = "SELECT * FROM itineraries"
+
+DEDUPE_RAW_ITINERARIES = f"""
+SELECT {", ".join(RAW_COLUMNS)}, count(*) AS copies FROM itineraries GROUP BY ALL
+"""
+
+
+def quarantine_sql() -> str:
+    reasons = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in TYPED_COLUMNS)
+    return f"""
+SELECT id, legId, reasons FROM (SELECT id, legId, concat_ws(',', {reasons}) AS reasons FROM ({typed_itineraries_sql()}) t) q
+WHERE reasons <> ''
+"""
+
+
+def travel_duration_catalog_sql() -> str:
+    return f"""
+SELECT raw_travelDuration AS travelDuration, travelDuration AS minutes, count(*) AS rows
+FROM ({typed_itineraries_sql(keep_raw=True)}) t GROUP BY 1, 2
+"""
+
+
+def quality_profile_sql() -> str:
+    parts = []
+    for c in RAW_COLUMNS:
+        r = f"raw_{c}"
+        missing = f"({r} IS NULL OR trim({r}) = '')"
+        if c in ("id", "legId", "startingAirport", "destinationAirport"):
+            invalid = "false"
+        elif c == "searchDate":
+            invalid = f"NOT regexp_full_match(trim({r}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR TRY_CAST(trim({r}) AS DATE) IS NULL"
+        elif c.startswith("segments"):
+            invalid = f"NOT regexp_full_match(trim({r}), '[0-9]+([|][|][0-9]+)*')"
+        else:
+            invalid = f"{c} IS NULL"
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) AS total_rows, count(*) FILTER (WHERE {missing}) AS null_count, "
+            f"count(*) FILTER (WHERE NOT {missing} AND ({invalid})) AS invalid_count, "
+            f"count(DISTINCT {r}) AS distinct_count FROM w"
+        )
+    return f"WITH w AS ({typed_itineraries_sql(keep_raw=True)})\n" + "\nUNION ALL\n".join(parts)
+
+
+CLEAN_ZONE_BY_MONTH = "SELECT *, strftime(flightDate, '%Y-%m') AS month FROM c"
+
+LEG_LATEST_FARE_UPSERT = """
+SELECT legId, searchDate, flightDate, startingAirport, destinationAirport, CAST(totalFare AS DOUBLE) AS totalFare,
+  seatsRemaining, id
+FROM (SELECT *, row_number() OVER (PARTITION BY legId ORDER BY searchDate DESC, totalFare, id, flightDate,
+                                   startingAirport, destinationAirport, seatsRemaining) AS rn FROM cs) t
+WHERE rn = 1
+"""
+
+HEAVY_HITTER_ROUTES = """
+SELECT startingAirport, destinationAirport, count(*) AS approx_rows FROM c GROUP BY 1, 2
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM c)
+"""
 
 
 def over_clean(body: str) -> str:
@@ -137,11 +221,40 @@ def over_clean(body: str) -> str:
     return f"WITH c AS ({clean_itineraries_sql()})\n{body}"
 
 
+def nightly_counts_sql() -> str:
+    counts = ["SELECT 'ingest_raw_itineraries' AS target, count(*) AS rows_written FROM itineraries",
+              "SELECT 'clean_itineraries', count(*) FROM c"]
+    counts += [f"SELECT '{name}', count(*) FROM ({body}) r" for name, body in REPORT_BODIES.items()]
+    return over_clean("\nUNION ALL\n".join(counts))
+
+
+def search_date_clean_sql() -> str:
+    """SELECT for cleaned rows whose searchDate is a yyyy-MM-dd date, with it typed."""
+    cols = ", ".join(TYPED_COLUMNS)
+    return f"""
+SELECT {cols}, searchDate FROM (
+  SELECT *, CASE WHEN regexp_full_match(trim(raw_searchDate), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                 THEN TRY_CAST(trim(raw_searchDate) AS DATE) END AS searchDate
+  FROM ({typed_itineraries_sql(keep_raw=True)}) x) c
+WHERE searchDate IS NOT NULL AND {" AND ".join(f"{k} IS NOT NULL" for k in TYPED_COLUMNS)}
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every reference statement by job name."""
     out = {
         "clean_itineraries": clean_itineraries_sql(),
         "clean_itineraries_strict": clean_itineraries_sql(strict=True),
+        "ingest_raw_itineraries": INGEST_RAW_ITINERARIES,
+        "dedupe_raw_itineraries": DEDUPE_RAW_ITINERARIES,
+        "quarantine_bad_itineraries": quarantine_sql(),
+        "travel_duration_catalog": travel_duration_catalog_sql(),
+        "itinerary_quality_profile": quality_profile_sql(),
+        "clean_zone_by_month": over_clean(CLEAN_ZONE_BY_MONTH),
+        "export_report_to_database": over_clean(AIRPORT_MONTHLY_CUMULATIVE_INCOME),
+        "nightly_report_run": nightly_counts_sql(),
+        "heavy_hitter_routes_approx": over_clean(HEAVY_HITTER_ROUTES),
+        "leg_latest_fare_upsert": f"WITH cs AS ({search_date_clean_sql()})\n{LEG_LATEST_FARE_UPSERT}",
     }
     out.update({name: over_clean(body) for name, body in REPORT_BODIES.items()})
     return out
