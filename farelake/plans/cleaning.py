@@ -20,7 +20,8 @@ from farelake.functions.columns import (
     money,
     whole_number,
 )
-from farelake.schemas import CLEAN_ITINERARY_COLUMNS, DROPPED_RAW_COLUMNS, RAW_ITINERARY_COLUMNS
+from farelake.operators.filters import drop_incomplete
+from farelake.schemas import DROPPED_RAW_COLUMNS, RAW_ITINERARY_COLUMNS
 
 # Raw columns compared as exact text, never parsed.
 TEXT_COLUMNS = ("id", "legId", "startingAirport", "destinationAirport")
@@ -63,7 +64,7 @@ def clean_itineraries(raw: DataFrame, require_hours_and_minutes: bool = False) -
     with a NULL left in any kept column is dropped. Repeated rows stay.
     """
     typed = type_itineraries(raw, require_hours_and_minutes)
-    return typed.dropna(how="any", subset=[c for c in typed.columns if c not in DROPPED_RAW_COLUMNS])
+    return drop_incomplete(typed, [c for c in typed.columns if c not in DROPPED_RAW_COLUMNS])
 
 
 def clean_itineraries_strict(raw: DataFrame) -> DataFrame:

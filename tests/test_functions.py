@@ -6,8 +6,11 @@ import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelake.functions import columns as C
+from farelake.operators.filters import cast_columns, connecting_only, drop_incomplete, exclude_sentinel
+from farelake.streaming.windows import tumbling_count
 
 DURATIONS = [
     ("PT2H29M", 149, 149),
@@ -60,3 +63,19 @@ def test_window_label_is_utc_text(spark):
     label = ts.select(C.window_label(F.window("ts", "1 day")).alias("w")).first().w
     assert label == "2026-05-04T00:00:00.000Z,2026-05-05T00:00:00.000Z"
     assert ts.select(C.utc_day("ts")).first()[0] == datetime.date(2026, 5, 4)
+
+
+def test_cast_columns_and_filters(spark):
+    df = spark.createDataFrame([("1.9", "False", "NULL"), ("x", "true", None), ("3", "TRUE", "Jet")], "n string, f string, e string")
+    typed = cast_columns(df, {"n": T.IntegerType(), "f": T.BooleanType()})
+    assert [tuple(r) for r in typed.collect()] == [(1, False, "NULL"), (None, True, None), (3, True, "Jet")]
+    assert drop_incomplete(typed).count() == 2
+    assert [r.e for r in exclude_sentinel(typed, "e").collect()] == ["Jet"]
+    assert [r.n for r in connecting_only(typed, "f").collect()] == [1]
+
+
+def test_tumbling_count_skips_null_times(spark):
+    t = datetime.datetime
+    df = spark.createDataFrame([(t(2024, 1, 1, 23, 0), "a"), (t(2024, 1, 2, 1, 0), "a"), (None, "a")], "ts timestamp, k string")
+    got = sorted((r.window.start, r.k, r.n) for r in tumbling_count(df, "ts", ["k"], "1 day", out="n").collect())
+    assert got == [(t(2024, 1, 1), "a", 1), (t(2024, 1, 2), "a", 1)]
