@@ -6,11 +6,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelake.session import shared_dir
 
 # Largest number of rows a materialised side may have and still be broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Largest estimated size in bytes (rows times the schema's row width) of a broadcast side.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -23,13 +26,42 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _type_width(dtype: T.DataType) -> int:
+    if isinstance(dtype, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(dtype, (T.ShortType,)):
+        return 2
+    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dtype, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    if isinstance(dtype, T.DecimalType):
+        return 8 if dtype.precision <= 18 else 16
+    if isinstance(dtype, T.StringType):
+        return 20
+    if isinstance(dtype, T.StructType):
+        return sum(_type_width(f.dataType) for f in dtype.fields)
+    return 100
+
+
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row from the column types (strings count 20, as Spark assumes)."""
+    return sum(_type_width(field.dataType) for field in df.schema.fields) + 8
+
+
+def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether a materialised ``df`` is small enough to send to every executor."""
+    rows = df.count()
+    return rows <= row_limit and rows * row_width(df) <= byte_limit
+
+
 def sized_for_broadcast(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise ``small`` and mark it for broadcast when its row count is within the limit.
+    """Materialise ``small`` and mark it for broadcast when its size is within the limits.
 
-    Above the limit it is returned unmarked, so Spark joins it by shuffle instead.
+    Above them it is returned unmarked, so Spark joins it by shuffle instead.
     """
     small = materialize(small)
-    if small.count() <= row_limit:
+    if fits_broadcast(small, row_limit):
         return F.broadcast(small)
     return small
 
@@ -48,11 +80,12 @@ def attach(
 ) -> DataFrame:
     """Join a per-key table onto ``df`` with null-safe key equality, keeping ``df``'s keys.
 
-    The side is materialised and broadcast when its size is within ``row_limit``; larger
-    sides are joined by shuffle, with adaptive execution splitting skewed keys.
+    The side is materialised and broadcast when its row count and estimated bytes are
+    within the limits; larger sides are joined by shuffle, with adaptive execution
+    splitting skewed keys.
     """
     side = materialize(side)
-    small = side.count() <= row_limit
+    small = fits_broadcast(side, row_limit)
     renamed = side.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *[c for c in side.columns if c not in keys])
     if small:
         renamed = F.broadcast(renamed)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from farelake import jobs
+from farelake.operators.joins import attach
 
 ROW_LEVEL = ["fare_vs_route_avg", "route_distance_bounds", "airport_running_income", "airport_avg_fare_rank"]
 GROUPED = [
@@ -41,3 +42,13 @@ def test_report_scans_are_pruned(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in text.splitlines() if "FileScan parquet" in line]
     assert scans and all("seatsRemaining" not in line and "legId" not in line for line in scans)
+
+
+def test_large_side_is_joined_by_shuffle(spark):
+    rows = spark.range(1000).selectExpr("id % 10 AS k", "id AS v")
+    side = rows.groupBy("k").count()
+    small = attach(rows, side, ["k"])
+    assert "BroadcastHashJoin" in plan_of(small)
+    large = attach(rows, side, ["k"], row_limit=5)
+    assert "BroadcastHashJoin" not in plan_of(large)
+    assert sorted(map(tuple, large.collect())) == sorted(map(tuple, small.collect()))
