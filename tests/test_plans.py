@@ -49,6 +49,11 @@ def test_large_side_is_joined_by_shuffle(spark):
     side = rows.groupBy("k").count()
     small = attach(rows, side, ["k"])
     assert "BroadcastHashJoin" in plan_of(small)
-    large = attach(rows, side, ["k"], row_limit=5)
-    assert "BroadcastHashJoin" not in plan_of(large)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = attach(rows, side, ["k"], row_limit=5)
+        assert "BroadcastHashJoin" not in plan_of(large)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert sorted(map(tuple, large.collect())) == sorted(map(tuple, small.collect()))
