@@ -41,7 +41,7 @@ def duration_minutes(c: Column | str, require_hours_and_minutes: bool = False) -
 
     Surrounding spaces are ignored; every digit of the days part counts. With
     ``require_hours_and_minutes`` the hours and the minutes must both be written, which
-    reproduces the stricter historic cleaning that dropped ``PT5H`` or ``PT45M``.
+    applies the stricter cleaning rule that drops ``PT5H`` or ``PT45M``.
 
     One anchored pattern validates the text; the parts are then cut out with plain
     substring functions, and a result beyond the INT range is NULL.
