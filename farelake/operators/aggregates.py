@@ -14,7 +14,7 @@ def exact_mean(c: str) -> Column:
 def percent_where(cond: Column) -> Column:
     """Share of a group's rows meeting ``cond``, on a 0-100 scale; NULL counts as a miss."""
     hits = F.count_if(F.coalesce(cond, F.lit(False)))
-    return (hits / F.count(F.lit(1))) * F.lit(100.0)
+    return F.lit(100.0) * hits / F.count(F.lit(1))
 
 
 def summarize(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:

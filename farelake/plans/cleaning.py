@@ -7,8 +7,6 @@ projection and filter over the raw text, so it pipelines with the scan.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -156,12 +154,6 @@ def dedupe_raw_itineraries(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(*cols, "copies")
 
 
-def all_kept(raw: DataFrame) -> Column:
-    """TRUE for raw rows that cleaning keeps."""
-    typed = typed_columns()
-    return reduce(lambda a, b: a & b, [e.isNotNull() for e in typed.values()])
-
-
 def clean_keeping_search_date(raw: DataFrame) -> DataFrame:
     """The cleaned rows plus ``searchDate`` typed as a DATE (NULL when it does not parse)."""
     typed = typed_columns()

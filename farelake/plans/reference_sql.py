@@ -75,7 +75,7 @@ AIRPORT_NON_STOP_RANK = """
 SELECT startingAirport, nonStopPercentage,
   CAST(rank() OVER (ORDER BY nonStopPercentage DESC) AS INTEGER) AS airportRank
 FROM (SELECT startingAirport,
-             (CAST(count(*) FILTER (WHERE isNonStop) AS DOUBLE) / count(*)) * 100.0 AS nonStopPercentage
+             100.0 * count(*) FILTER (WHERE isNonStop) / count(*) AS nonStopPercentage
       FROM c GROUP BY startingAirport) s
 """
 
