@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from farelake.plans import analytics, approximate, cleaning, models, network, pipeline, reports
 from farelake.schemas import CLEAN_ITINERARY_COLUMNS, CLEAN_ITINERARY_FIELDS
 from farelake.session import scratch
-from farelake.sources.files import read_table, read_zone
+from farelake.sources.files import read_table, read_zone, spread_small_input
 from farelake.sources.messages import decode_messages, publish_messages, read_messages
 from farelake.sources.zones import derived_zone
 from farelake.streaming import jobs as stream_jobs
@@ -32,8 +32,8 @@ TRANSFORMED_SCHEMA = T.StructType(
 
 
 def raw_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw itinerary export, every column text."""
-    return read_table(spark, data_dir, ITINERARIES)
+    """The raw itinerary export, every column text, spread over the cluster's cores."""
+    return spread_small_input(read_table(spark, data_dir, ITINERARIES))
 
 
 def transformed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +274,8 @@ def _report_store(spark: SparkSession, root: str) -> pipeline.ReportStore:
 
 
 def _records(spark: SparkSession, data_dir: str, stream: bool = True) -> DataFrame:
-    return read_messages(spark, "parquet", path=f"{data_dir.rstrip('/')}/{SEGMENT_MESSAGES}.parquet", stream=stream)
+    records = read_messages(spark, "parquet", path=f"{data_dir.rstrip('/')}/{SEGMENT_MESSAGES}.parquet", stream=stream)
+    return records if stream else spread_small_input(records)
 
 
 def decode_segment_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    A scan of few large files (or one row group) yields fewer tasks than cores, which
+    leaves CPU-heavy parsing on one core. Only then is the input redistributed; a scan that
+    already has enough splits, as any large input does, is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A header CSV file or folder with every column read as text; nothing is inferred.
 
