@@ -77,18 +77,24 @@ def attach(
     keys: list[str],
     how: str = "inner",
     row_limit: int = BROADCAST_ROW_LIMIT,
+    null_safe: bool = True,
 ) -> DataFrame:
-    """Join a per-key table onto ``df`` with null-safe key equality, keeping ``df``'s keys.
+    """Join a per-key table onto ``df`` on ``keys``, keeping ``df``'s key columns.
 
     The side is materialised and broadcast when its row count and estimated bytes are
     within the limits; larger sides are joined by shuffle, with adaptive execution
-    splitting skewed keys.
+    splitting skewed keys. Keys match null-safely (NULL equals NULL, as in grouping);
+    ``null_safe=False`` uses plain equality for keys known to be non-NULL, which lets a
+    shuffle join reuse an existing hash partitioning of ``df`` on the same keys.
     """
     side = materialize(side)
     small = fits_broadcast(side, row_limit)
     renamed = side.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *[c for c in side.columns if c not in keys])
     if small:
         renamed = F.broadcast(renamed)
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys])
+    if null_safe:
+        cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys])
+    else:
+        cond = reduce(lambda a, b: a & b, [df[k] == renamed[f"__k_{k}"] for k in keys])
     joined = df.join(renamed, cond, how)
     return joined.drop(*[f"__k_{k}" for k in keys])

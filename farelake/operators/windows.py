@@ -43,6 +43,7 @@ def running_total(
     value: str,
     out: str,
     blocks: dict[str, Column],
+    null_keys: bool = True,
 ) -> DataFrame:
     """Row-level cumulative sum of ``value`` per ``keys`` over ``order``; ties share a total.
 
@@ -51,6 +52,9 @@ def running_total(
     (for example the leading order column and a band of the second). Rows are summed within
     (keys, block) partitions, and each block adds the total of all earlier blocks of its
     key, taken from a small per-block table. A hot key is thus spread over many tasks.
+    With ``null_keys=False`` (keys and blocks never NULL) the block totals join back on
+    plain equality, reusing the window's partitioning when the table is too large to
+    broadcast.
     """
     block_names = list(blocks)
     with_blocks = df.withColumns(blocks)
@@ -68,7 +72,7 @@ def running_total(
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = with_blocks.withColumn("__local", F.sum(value).over(w))
-    joined = attach(local, offsets, keys + block_names)
+    joined = attach(local, offsets, keys + block_names, null_safe=null_keys)
     return joined.withColumn(out, F.col("__offset") + F.col("__local")).drop("__offset", "__local", *block_names)
 
 

@@ -112,7 +112,8 @@ def airport_running_income(clean: DataFrame, fare_band_width: int = FARE_BAND_WI
 
     Rows equal on all three share one total; the total never resets by month. The sum is
     split into blocks of one flight day and one fare band, so a busy origin is spread over
-    many tasks; each block adds the exact total of the origin's earlier blocks.
+    many tasks; each block adds the exact total of the origin's earlier blocks. Cleaned
+    rows have no NULL keys, so the block totals join back on plain equality.
     """
     rows = clean.select("legId", "startingAirport", "flightDate", "totalFare")
     band = F.floor(F.col("totalFare") / F.lit(fare_band_width)).cast("long")
@@ -123,6 +124,7 @@ def airport_running_income(clean: DataFrame, fare_band_width: int = FARE_BAND_WI
         value="totalFare",
         out="__cum",
         blocks={"__day": F.col("flightDate"), "__band": band},
+        null_keys=False,
     )
     return running.select(
         "legId",
