@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake import jobs
 from farelake.plans.analytics_sql import analytics_sql
+from farelake.operators.sketches import heavy_hitters
 from farelake.plans.approximate import stratified_itinerary_sample
 from tests.helpers import duckdb_rows, spark_rows
 
@@ -69,3 +70,13 @@ def test_stratified_sample_laws(spark, odd):
     assert all(population[k] >= v for k, v in drawn.items())
     again = Counter(tuple(r) for r in stratified_itinerary_sample(jobs.cleaned(spark, odd)).collect())
     assert again == drawn
+
+
+def test_heavy_hitters_reports_big_routes(spark, sf001):
+    clean = jobs.cleaned(spark, sf001)
+    n = clean.count()
+    exact = {(r[0], r[1]): r[2] for r in clean.groupBy(*ROUTE).count().collect()}
+    share = 0.002
+    got = {(r[0], r[1]): r[2] for r in heavy_hitters(clean, ROUTE, share=share, floor=share / 2).collect()}
+    assert got
+    assert got == {k: v for k, v in exact.items() if v >= share * n}
