@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -12,13 +11,6 @@ from farelake.plans import cleaning, pipeline, reports
 from farelake.schemas import RAW_ITINERARY_COLUMNS
 
 
-def derby_url() -> str:
-    return f"jdbc:derby:memory:p{uuid.uuid4().hex[:10]};create=true"
-
-
-DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-
-
 def test_raw_zone_round_trip_keeps_every_text(spark, odd, tmp_folder):
     export = jobs.raw_itineraries(spark, odd)
     # Invented rows with empty text, spaces, a comma and quotes next to NULLs.
@@ -57,7 +49,7 @@ def test_quality_profile_counts(spark, odd):
 
 def test_nightly_run_counts_match_reports(spark, sf001, tmp_folder):
     export = jobs.raw_itineraries(spark, sf001)
-    store = pipeline.ReportStore(url=derby_url(), properties=DERBY)
+    store = pipeline.ReportStore(folder=f"{tmp_folder}/reports")
     args = (export, f"{tmp_folder}/raw", f"{tmp_folder}/transformed", store)
     pipeline.nightly_report_run(*args)
     counts = {r.target: r.rows_written for r in pipeline.nightly_report_run(*args).collect()}
@@ -68,11 +60,11 @@ def test_nightly_run_counts_match_reports(spark, sf001, tmp_folder):
         assert counts[name] == build(clean).count()
 
 
-def test_export_twice_leaves_one_copy(spark, sf001):
+def test_stored_report_twice_leaves_one_copy(spark, sf001, tmp_folder):
     report = reports.airport_monthly_cumulative_income(jobs.cleaned(spark, sf001))
-    url = derby_url()
-    pipeline.export_report(report, url, "monthly_income", DERBY)
-    back = pipeline.export_report(report, url, "monthly_income", DERBY)
+    store = pipeline.ReportStore(folder=f"{tmp_folder}/reports")
+    store.replace(report, "monthly_income")
+    back = store.replace(report, "monthly_income")
     assert back.dtypes == report.dtypes
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, report.collect()))
 
