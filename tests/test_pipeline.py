@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farelake import jobs
 from farelake.plans import cleaning, pipeline, reports
 from farelake.schemas import RAW_ITINERARY_COLUMNS
+from farelake.sources.zones import derived_zone
 
 
 def test_raw_zone_round_trip_keeps_every_text(spark, odd, tmp_folder):
@@ -91,3 +92,14 @@ def test_latest_offers_merge_laws(spark, sf001, tmp_folder):
     assert sorted(map(tuple, split.merge(early).collect())) == expected
     resumed = pipeline.LatestFareTable(spark, f"{tmp_folder}/split")
     assert resumed.version == 3
+
+
+def test_transformed_zone_follows_the_export(spark, sf001, tmp_folder):
+    source = f"{tmp_folder}/export"
+    jobs.raw_itineraries(spark, sf001).limit(50).write.parquet(source)
+    first = derived_zone(spark, source, "t", lambda: spark.read.parquet(source))
+    assert derived_zone(spark, source, "t", lambda: spark.read.parquet(source)) == first
+    jobs.raw_itineraries(spark, sf001).limit(70).write.mode("overwrite").parquet(source)
+    second = derived_zone(spark, source, "t", lambda: spark.read.parquet(source))
+    assert second != first
+    assert spark.read.parquet(second).count() == 70
