@@ -11,6 +11,7 @@ from farelake.schemas import TOPIC_RECORD_SCHEMA, TRIP_COLUMNS
 from farelake.sources.messages import decode_messages, encode_trips, message_text, read_messages, split_fields
 from farelake.streaming import jobs as stream_jobs
 from farelake.streaming import transforms
+from farelake.streaming.sinks import FileTable
 
 
 def make_records(spark, lines):
@@ -86,3 +87,24 @@ def test_late_messages_match_brute_force(spark, sf001):
     for block in (7, 100_000):
         got = {(r.partition, r.offset) for r in stream_jobs.late_messages(trips, block=block).collect()}
         assert got == expected
+
+
+def test_origin_distinct_legs_within_error(spark, sf001, tmp_folder):
+    trips = decode_messages(read_messages(spark, "parquet", path=f"{sf001}/segment_messages.parquet", stream=False))
+    exact = {
+        r[0]: r[1]
+        for r in trips.where("firstSegmentDepartureAirportCode IS NOT NULL")
+        .groupBy("firstSegmentDepartureAirportCode")
+        .agg(F.count_distinct("legId"))
+        .collect()
+    }
+    got = stream_jobs.origin_distinct_legs_stream(
+        read_messages(spark, "parquet", path=f"{sf001}/segment_messages.parquet"),
+        FileTable(f"{tmp_folder}/legs"),
+        f"{tmp_folder}/cp",
+    )
+    estimates = {r[0]: r[1] for r in got.collect()}
+    assert estimates.keys() == exact.keys()
+    for origin, count in exact.items():
+        bound = 2 if count < 40 else 0.05 * count
+        assert abs(estimates[origin] - count) <= bound
