@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.plans import analytics, approximate, cleaning, models, network, pipeline, reports
+from farelake.plans import analytics, approximate, cleaning, connections, models, network, pipeline, reports
 from farelake.schemas import CLEAN_ITINERARY_COLUMNS, CLEAN_ITINERARY_FIELDS
 from farelake.session import scratch
 from farelake.sources.files import read_table, read_zone, spread_small_input
@@ -400,3 +400,11 @@ def fare_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_fare_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{scratch(spark, 'models')}/route_clusters"
     return models.route_fare_clusters(cleaned(spark, data_dir), model_path=path)
+
+
+# Connection analytics.
+
+
+def airline_interline_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each airline's connecting trips whose second segment is on another airline."""
+    return connections.airline_interline_share(spread_small_input(read_table(spark, data_dir, TRIP_SEGMENTS)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake import jobs
 from farelake.plans.analytics_sql import analytics_sql
+from farelake.plans.connections import AIRLINE_INTERLINE_SHARE_SQL
 from farelake.operators.sketches import heavy_hitters
 from farelake.plans.approximate import stratified_itinerary_sample
 from tests.helpers import duckdb_rows, spark_rows
@@ -80,3 +81,8 @@ def test_heavy_hitters_reports_big_routes(spark, sf001):
     got = {(r[0], r[1]): r[2] for r in heavy_hitters(clean, ROUTE, share=share, floor=share / 2).collect()}
     assert got
     assert got == {k: v for k, v in exact.items() if v >= share * n}
+
+
+def test_airline_interline_share_matches_sql(spark, odd):
+    got = spark_rows(jobs.airline_interline_share(spark, odd))
+    assert got == duckdb_rows(odd, AIRLINE_INTERLINE_SHARE_SQL)
