@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,3 +46,29 @@ def lenient(column: str, dtype: T.DataType) -> Column:
 def cast_columns(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
     """``df`` with the named text columns converted leniently, other columns unchanged."""
     return df.withColumns({name: lenient(name, dtype) for name, dtype in types.items()})
+
+
+def project_then_keep(
+    df: DataFrame, columns: dict[str, Column], keep: Callable[[Column], Column]
+) -> DataFrame:
+    """``df`` projected to ``columns``, keeping the rows where ``keep(row)`` holds.
+
+    A filter on computed columns is pushed below the projection by the optimizer, which
+    then evaluates every expression twice: once in the filter, once in the projection.
+    Here the projected row is built once (one projection, sharing common subexpressions)
+    and flattened from a zero-or-one element array with ``inline``, so each expression
+    runs once per input row. ``keep`` receives the row struct and reads its fields.
+    """
+    staged = df.select(F.struct(*[expr.alias(name) for name, expr in columns.items()]).alias("__row"))
+    row = F.col("__row")
+    empty = F.array().cast(T.ArrayType(staged.schema["__row"].dataType))
+    return staged.select(F.inline(F.when(keep(row), F.array(row)).otherwise(empty)))
+
+
+def all_present(names: list[str]) -> Callable[[Column], Column]:
+    """A ``keep`` condition for :func:`project_then_keep`: every named field is non-NULL."""
+
+    def keep(row: Column) -> Column:
+        return reduce(lambda a, b: a & b, [row.getField(n).isNotNull() for n in names])
+
+    return keep

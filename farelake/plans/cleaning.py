@@ -18,8 +18,8 @@ from farelake.functions.columns import (
     money,
     whole_number,
 )
-from farelake.operators.filters import drop_incomplete
-from farelake.schemas import DROPPED_RAW_COLUMNS, RAW_ITINERARY_COLUMNS
+from farelake.operators.filters import all_present, project_then_keep
+from farelake.schemas import RAW_ITINERARY_COLUMNS
 
 # Raw columns compared as exact text, never parsed.
 TEXT_COLUMNS = ("id", "legId", "startingAirport", "destinationAirport")
@@ -59,10 +59,12 @@ def clean_itineraries(raw: DataFrame, require_hours_and_minutes: bool = False) -
     Dates must be yyyy-MM-dd, durations ISO ``P[nD][T[nH][nM]]`` turned into minutes,
     counts and miles decimal text truncated toward zero, the flag true/false in any case
     and fares rounded half-up to cents. Text that does not parse becomes NULL, and a row
-    with a NULL left in any kept column is dropped. Repeated rows stay.
+    with a NULL left in any kept column is dropped. Repeated rows stay. Each parse runs
+    once per row (see :func:`farelake.operators.filters.project_then_keep`).
     """
-    typed = type_itineraries(raw, require_hours_and_minutes)
-    return drop_incomplete(typed, [c for c in typed.columns if c not in DROPPED_RAW_COLUMNS])
+    typed = typed_columns(require_hours_and_minutes)
+    extra = {c: F.col(c) for c in raw.columns if c not in RAW_ITINERARY_COLUMNS}
+    return project_then_keep(raw, {**typed, **extra}, all_present([*typed, *extra]))
 
 
 def clean_itineraries_strict(raw: DataFrame) -> DataFrame:
@@ -81,8 +83,8 @@ def quarantine_bad_itineraries(raw: DataFrame) -> DataFrame:
     ``reasons`` names the kept columns that are NULL after parsing, in column order.
     Together with the cleaned rows this accounts for every input row exactly once.
     """
-    flagged = raw.select(*[F.col(c) for c in raw.columns], null_reasons(typed_columns()).alias("reasons"))
-    return flagged.where(F.col("reasons") != "")
+    columns = {**{c: F.col(c) for c in raw.columns}, "reasons": null_reasons(typed_columns())}
+    return project_then_keep(raw, columns, lambda row: row.getField("reasons") != "")
 
 
 def quarantine_summary(quarantined: DataFrame) -> DataFrame:
@@ -157,10 +159,11 @@ def dedupe_raw_itineraries(raw: DataFrame) -> DataFrame:
 def clean_keeping_search_date(raw: DataFrame) -> DataFrame:
     """The cleaned rows plus ``searchDate`` typed as a DATE (NULL when it does not parse)."""
     typed = typed_columns()
-    selected = raw.select(*[e.alias(n) for n, e in typed.items()], iso_date("searchDate").alias("searchDate"))
-    return selected.dropna(how="any", subset=list(typed))
+    return project_then_keep(raw, {**typed, "searchDate": iso_date("searchDate")}, all_present(list(typed)))
 
 
 def clean_with_search_date(raw: DataFrame) -> DataFrame:
     """Cleaned rows whose raw searchDate is also a yyyy-MM-dd date, with ``searchDate`` typed."""
-    return clean_keeping_search_date(raw).where(F.col("searchDate").isNotNull())
+    typed = typed_columns()
+    columns = {**typed, "searchDate": iso_date("searchDate")}
+    return project_then_keep(raw, columns, all_present(list(columns)))
