@@ -116,27 +116,41 @@ def itinerary_quality_profile(raw: DataFrame) -> DataFrame:
     """One row per raw column: total rows, missing values, values failing their type, distinct texts.
 
     A value is missing when NULL or blank; invalid when present but unparseable by the
-    cleaning rules. Distinct counts are exact, over the raw text. Everything comes from one
-    aggregation; Spark expands the distinct counts into a single shuffle of (column, text).
+    cleaning rules. Distinct counts are exact, over the raw text. Missing and invalid
+    counts come from one single-row aggregate. Distinct texts come from narrow (column,
+    text) pairs, deduplicated with partial aggregation before one shuffle, so no wide copy
+    of every row is made per column.
     """
     checks = _invalid_checks()
     counts = raw.agg(
         F.count(F.lit(1)).alias("__total"),
         *[F.count_if(_missing(c)).alias(f"n_{c}") for c in RAW_ITINERARY_COLUMNS],
         *[F.count_if(~_missing(c) & checks[c]).alias(f"i_{c}") for c in RAW_ITINERARY_COLUMNS],
-        *[F.count_distinct(c).alias(f"d_{c}") for c in RAW_ITINERARY_COLUMNS],
     )
-    stack_args = ", ".join(f"'{c}', `n_{c}`, `i_{c}`, `d_{c}`" for c in RAW_ITINERARY_COLUMNS)
+    stack_args = ", ".join(f"'{c}', `n_{c}`, `i_{c}`" for c in RAW_ITINERARY_COLUMNS)
     per_column = counts.selectExpr(
         "__total AS total_rows",
-        f"stack({len(RAW_ITINERARY_COLUMNS)}, {stack_args}) AS (column_name, null_count, invalid_count, distinct_count)",
+        f"stack({len(RAW_ITINERARY_COLUMNS)}, {stack_args}) AS (column_name, null_count, invalid_count)",
     )
-    return per_column.select(
+    pairs = raw.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in RAW_ITINERARY_COLUMNS])
+        )
+    )
+    distinct = (
+        pairs.where(F.col("text").isNotNull())
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("distinct_count"))
+    )
+    # At most one row per raw column on each side.
+    joined = per_column.join(F.broadcast(distinct), "column_name", "left")
+    return joined.select(
         "column_name",
         F.col("total_rows").cast("bigint"),
         F.col("null_count").cast("bigint"),
         F.col("invalid_count").cast("bigint"),
-        F.col("distinct_count").cast("bigint"),
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
     )
 
 
