@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
 The folder holds one Parquet table per input (``itineraries``, ``trip_segments``,
-``segment_messages``). Jobs that write (zones, database tables, stream sinks and their
+``segment_messages``). Jobs that write (zones, result tables, stream sinks and their
 checkpoints) put their output in a new folder under the session's shared folder
 (``spark.checkpoint.dir``) and return what they wrote, read back.
 """
@@ -227,7 +227,10 @@ def quarantine_bad_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nightly_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run land, clean and the ten reports twice into the same zones and database; report the counts."""
+    """Run land, clean and the ten reports twice into the same zones and report store; report the counts.
+
+    Reports go to the configured JDBC database, or else to Parquet tables under the shared folder.
+    """
     root = scratch(spark, "nightly")
     store = _report_store(spark, root)
     export = raw_itineraries(spark, data_dir)
@@ -236,7 +239,10 @@ def nightly_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_report_to_database(spark: SparkSession, data_dir: str, report: str = "airport_monthly_cumulative_income") -> DataFrame:
-    """Store a report as a database table twice in a row and read the table back."""
+    """Store a report as a table twice in a row and read the table back.
+
+    The table is in the configured JDBC database, or else a Parquet table under the shared folder.
+    """
     table = result_store(spark, report)
     built = reports.REPORTS[report](cleaned(spark, data_dir))
     if isinstance(table, JdbcTable):
