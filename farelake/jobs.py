@@ -59,22 +59,43 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned itineraries, written once as the typed transformed zone and read back.
+
+    Typing, duration conversion and the completeness rule are those of
+    ``cleaning.clean_itineraries``.
+    """
     return cleaned(spark, data_dir)
 
 
 def clean_itineraries_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning that also drops durations without both an hours and a minutes part.
+
+    Runs ``cleaning.clean_itineraries_strict`` over the tables in ``data_dir``.
+    """
     return cleaning.clean_itineraries_strict(raw_itineraries(spark, data_dir))
 
 
 def travel_duration_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw duration text (NULL as its own row), its minutes and its row count.
+
+    Runs ``cleaning.travel_duration_catalog`` over the tables in ``data_dir``.
+    """
     return cleaning.travel_duration_catalog(raw_itineraries(spark, data_dir))
 
 
 def dedupe_raw_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct raw row (all columns as exact text, NULL equal to NULL), with copies.
+
+    Runs ``cleaning.dedupe_raw_itineraries`` over the tables in ``data_dir``.
+    """
     return cleaning.dedupe_raw_itineraries(raw_itineraries(spark, data_dir))
 
 
 def itinerary_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per raw column: total rows, missing values, values failing their type, distinct texts.
+
+    Runs ``cleaning.itinerary_quality_profile`` over the tables in ``data_dir``.
+    """
     return cleaning.itinerary_quality_profile(raw_itineraries(spark, data_dir))
 
 
@@ -82,42 +103,82 @@ def itinerary_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_avg_base_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean base fare of each directed route.
+
+    Runs ``reports.route_avg_base_fare`` over the tables in ``data_dir``.
+    """
     return reports.route_avg_base_fare(cleaned(spark, data_dir))
 
 
 def route_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortest, longest and mean travel minutes of each directed route.
+
+    Runs ``reports.route_duration_stats`` over the tables in ``data_dir``.
+    """
     return reports.route_duration_stats(cleaned(spark, data_dir))
 
 
 def fare_vs_route_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each itinerary's total fare minus the mean total fare of its route (itself included).
+
+    Runs ``reports.fare_vs_route_avg`` over the tables in ``data_dir``.
+    """
     return reports.fare_vs_route_avg(cleaned(spark, data_dir))
 
 
 def route_daily_cumulative_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare total per route and flight day, with a running total over the route's days.
+
+    Runs ``reports.route_daily_cumulative_income`` over the tables in ``data_dir``.
+    """
     return reports.route_daily_cumulative_income(cleaned(spark, data_dir))
 
 
 def airport_non_stop_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of non-stop itineraries per origin, ranked highest first; ties share a rank.
+
+    Runs ``reports.airport_non_stop_rank`` over the tables in ``data_dir``.
+    """
     return reports.airport_non_stop_rank(cleaned(spark, data_dir))
 
 
 def route_distance_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each itinerary's miles beside the shortest and longest miles of its route.
+
+    Runs ``reports.route_distance_bounds`` over the tables in ``data_dir``.
+    """
     return reports.route_distance_bounds(cleaned(spark, data_dir))
 
 
 def monthly_route_max_fare_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest fare per route and month; the routes of each month numbered from dearest down.
+
+    Runs ``reports.monthly_route_max_fare_rank`` over the tables in ``data_dir``.
+    """
     return reports.monthly_route_max_fare_rank(cleaned(spark, data_dir))
 
 
 def airport_running_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-level running fare total per origin over (flightDate, totalFare, legId).
+
+    Runs ``reports.airport_running_income`` over the tables in ``data_dir``.
+    """
     return reports.airport_running_income(cleaned(spark, data_dir))
 
 
 def airport_monthly_cumulative_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare total per origin and flight month, with a running total over the origin's months.
+
+    Runs ``reports.airport_monthly_cumulative_income`` over the tables in ``data_dir``.
+    """
     return reports.airport_monthly_cumulative_income(cleaned(spark, data_dir))
 
 
 def airport_avg_fare_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each itinerary with its origin's mean fare and the rank of that mean over all rows.
+
+    Runs ``reports.airport_avg_fare_rank`` over the tables in ``data_dir``.
+    """
     return reports.airport_avg_fare_rank(cleaned(spark, data_dir))
 
 
@@ -130,62 +191,122 @@ def cleaned_with_search_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of total fare per route, linearly interpolated.
+
+    Runs ``analytics.route_fare_percentiles`` over the tables in ``data_dir``.
+    """
     return analytics.route_fare_percentiles(cleaned(spark, data_dir))
 
 
 def route_distinct_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct legs and of itinerary rows per route.
+
+    Runs ``analytics.route_distinct_legs`` over the tables in ``data_dir``.
+    """
     return analytics.route_distinct_legs(cleaned(spark, data_dir))
 
 
 def fare_by_days_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total fare by days between search and flight, non-stop and connecting apart.
+
+    Runs ``analytics.fare_by_days_ahead`` over the tables in ``data_dir``.
+    """
     return analytics.fare_by_days_ahead(cleaned_with_search_date(spark, data_dir))
 
 
 def cheapest_itinerary_per_route_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheapest offer per route and flight day (smallest legId among equal fares), with the offer count.
+
+    Runs ``analytics.cheapest_itinerary_per_route_day`` over the tables in ``data_dir``.
+    """
     return analytics.cheapest_itinerary_per_route_day(cleaned(spark, data_dir))
 
 
 def top_routes_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` routes with the highest fare income, numbered 1..k; ties by origin, destination.
+
+    Runs ``analytics.top_routes_by_income`` over the tables in ``data_dir``.
+    """
     return analytics.top_routes_by_income(cleaned(spark, data_dir))
 
 
 def leg_fare_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each leg's cheapest fare per search date and its change since the leg's previous search date.
+
+    Runs ``analytics.leg_fare_changes`` over the tables in ``data_dir``.
+    """
     return analytics.leg_fare_changes(cleaned_with_search_date(spark, data_dir))
 
 
 def nonstop_fare_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare of non-stop minus mean fare of connecting itineraries, per route.
+
+    Runs ``analytics.nonstop_fare_premium`` over the tables in ``data_dir``.
+    """
     return analytics.nonstop_fare_premium(cleaned(spark, data_dir))
 
 
 def fare_outliers_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Itineraries whose fare lies more than ``threshold`` population standard deviations from the route mean.
+
+    Runs ``analytics.fare_outliers_by_route`` over the tables in ``data_dir``.
+    """
     return analytics.fare_outliers_by_route(cleaned(spark, data_dir))
 
 
 def route_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income and counts at route-month (0), origin-month (1), origin (2) and overall (3) levels.
+
+    Runs ``analytics.route_monthly_rollup`` over the tables in ``data_dir``.
+    """
     return analytics.route_monthly_rollup(cleaned(spark, data_dir))
 
 
 def weekday_fare_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total fare by origin and ISO weekday of the flight (1 = Monday ... 7 = Sunday).
+
+    Runs ``analytics.weekday_fare_profile`` over the tables in ``data_dir``.
+    """
     return analytics.weekday_fare_profile(cleaned(spark, data_dir))
 
 
 def fare_per_mile_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare income per mile on each route, over rows with a positive distance.
+
+    Runs ``analytics.fare_per_mile_by_route`` over the tables in ``data_dir``.
+    """
     return analytics.fare_per_mile_by_route(cleaned(spark, data_dir))
 
 
 def fare_by_seats_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total fare by seats left at search time, non-stop and connecting apart.
+
+    Runs ``analytics.fare_by_seats_remaining`` over the tables in ``data_dir``.
+    """
     return analytics.fare_by_seats_remaining(cleaned(spark, data_dir))
 
 
 def route_fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts per route in fare buckets of ``width`` dollars, labelled by their lower bound.
+
+    Runs ``analytics.route_fare_histogram`` over the tables in ``data_dir``.
+    """
     return analytics.route_fare_histogram(cleaned(spark, data_dir))
 
 
 def monthly_route_fare_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's monthly mean fare and its percent change from the calendar month before.
+
+    Runs ``analytics.monthly_route_fare_trend`` over the tables in ``data_dir``.
+    """
     return analytics.monthly_route_fare_trend(cleaned(spark, data_dir))
 
 
 def airport_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct destinations served by each origin, and its itinerary count.
+
+    Runs ``analytics.airport_destination_counts`` over the tables in ``data_dir``.
+    """
     return analytics.airport_destination_counts(cleaned(spark, data_dir))
 
 
@@ -193,18 +314,34 @@ def airport_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_fare_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of total fare per route.
+
+    Runs ``approximate.route_fare_quantiles_approx`` over the tables in ``data_dir``.
+    """
     return approximate.route_fare_quantiles_approx(cleaned(spark, data_dir))
 
 
 def route_distinct_legs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct legs per route from a HyperLogLog++ sketch.
+
+    Runs ``approximate.route_distinct_legs_approx`` over the tables in ``data_dir``.
+    """
     return approximate.route_distinct_legs_approx(cleaned(spark, data_dir))
 
 
 def heavy_hitter_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes carrying at least ``share`` of all itineraries, found with a frequent-items summary.
+
+    Runs ``approximate.heavy_hitter_routes_approx`` over the tables in ``data_dir``.
+    """
     return approximate.heavy_hitter_routes_approx(cleaned(spark, data_dir))
 
 
 def stratified_itinerary_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About ``fraction`` of every route's itineraries (at least one), uniformly at random.
+
+    Runs ``approximate.stratified_itinerary_sample`` over the tables in ``data_dir``.
+    """
     return approximate.stratified_itinerary_sample(cleaned(spark, data_dir))
 
 
@@ -238,7 +375,9 @@ def nightly_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.nightly_report_run(export, f"{root}/raw", f"{root}/transformed", store)
 
 
-def export_report_to_database(spark: SparkSession, data_dir: str, report: str = "airport_monthly_cumulative_income") -> DataFrame:
+def export_report_to_database(
+    spark: SparkSession, data_dir: str, report: str = "airport_monthly_cumulative_income"
+) -> DataFrame:
     """Store a report as a table twice in a row and read the table back.
 
     The table is in the configured JDBC database, or else a Parquet table under the shared folder.
@@ -270,6 +409,10 @@ def leg_latest_fare_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_store(spark: SparkSession, root: str) -> pipeline.ReportStore:
+    """Where reports are stored: a JDBC database (``url``) or a folder of Parquet tables.
+
+    Runs ``pipeline.ReportStore`` over the tables in ``data_dir``.
+    """
     store = result_store(spark, "reports")
     if isinstance(store, JdbcTable):
         return pipeline.ReportStore(url=store.url, properties=store.properties)
@@ -280,15 +423,21 @@ def _report_store(spark: SparkSession, root: str) -> pipeline.ReportStore:
 
 
 def _records(spark: SparkSession, data_dir: str, stream: bool = True) -> DataFrame:
+    """The recorded topic records, replayed as a stream or read as a batch."""
     records = read_messages(spark, "parquet", path=f"{data_dir.rstrip('/')}/{SEGMENT_MESSAGES}.parquet", stream=stream)
     return records if stream else spread_small_input(records)
 
 
 def decode_segment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recorded topic record decoded into a typed trip row by the 21-field layout."""
     return decode_messages(_records(spark, data_dir, stream=False))
 
 
 def stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that do not decode cleanly, landed in their own folder with the reason.
+
+    Runs ``stream_jobs.quarantine_stream`` over the tables in ``data_dir``.
+    """
     root = scratch(spark, "message_quarantine")
     return stream_jobs.quarantine_stream(_records(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
 
@@ -301,12 +450,20 @@ def publish_segment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fleet_usage_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running fleet totals; each micro-batch appends the groups it changed (update mode).
+
+    Runs ``stream_jobs.fleet_usage_stream`` over the tables in ``data_dir``.
+    """
     root = scratch(spark, "fleet_usage")
     store = result_store(spark, "fleet_usage")
     return stream_jobs.fleet_usage_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
 
 
 def stream_fleet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current totals per airline and aircraft type from the fleet change log.
+
+    Runs ``stream_jobs.fleet_usage_latest`` over the tables in ``data_dir``.
+    """
     return stream_jobs.fleet_usage_latest(stream_fleet_usage_changelog(spark, data_dir))
 
 
@@ -322,6 +479,10 @@ def stream_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_airline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete daily airline counts as stored by the latest micro-batch.
+
+    Runs ``stream_jobs.latest_daily_counts`` over the tables in ``data_dir``.
+    """
     root = scratch(spark, "daily_counts")
     store = result_store(spark, "daily_airline_counts")
     log = stream_jobs.daily_airline_counts_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
@@ -329,17 +490,26 @@ def stream_daily_airline_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_hub_layover_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-connection-airport layover statistics, changed groups appended each batch.
+
+    Runs ``stream_jobs.hub_layover_stats_stream`` over the tables in ``data_dir``.
+    """
     root = scratch(spark, "hub_layovers")
     store = result_store(spark, "hub_layover_stats")
     return stream_jobs.hub_layover_stats_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
 
 
 def stream_hourly_departures_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finalised hourly departure counts, appended to files once their hour is closed.
+
+    Runs ``stream_jobs.hourly_departures_stream`` over the tables in ``data_dir``.
+    """
     root = scratch(spark, "hourly_departures")
     return stream_jobs.hourly_departures_stream(_records(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
 
 
 def stream_segments_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream decoded records into day folders with exactly-once commits; read the folder back."""
     root = scratch(spark, "segments")
     landed = stream_jobs.segments_to_files(_records(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
     return landed.select(
@@ -355,18 +525,30 @@ def stream_segments_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_origin_distinct_legs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct legs per departure airport, changed groups appended each batch.
+
+    Runs ``stream_jobs.origin_distinct_legs_stream`` over the tables in ``data_dir``.
+    """
     root = scratch(spark, "origin_legs")
     store = result_store(spark, "origin_distinct_legs")
     return stream_jobs.origin_distinct_legs_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
 
 
 def stream_dedup_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First record and copy count of every distinct message text, kept as streaming state.
+
+    Runs ``stream_jobs.dedup_retries_stream`` over the tables in ``data_dir``.
+    """
     root = scratch(spark, "dedup")
     store = result_store(spark, "first_copies")
     return stream_jobs.dedup_retries_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
 
 
 def stream_late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose departure is over ``threshold_hours`` before the latest one seen earlier in their partition.
+
+    Runs ``stream_jobs.late_messages`` over the tables in ``data_dir``.
+    """
     return stream_jobs.late_messages(decode_messages(_records(spark, data_dir, stream=False)))
 
 
@@ -374,18 +556,34 @@ def stream_late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest flights from every airport to every other airport it can reach.
+
+    Runs ``network.airport_reachability`` over the tables in ``data_dir``.
+    """
     return network.airport_reachability(cleaned(spark, data_dir))
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of each airport with routes weighted by itinerary counts.
+
+    Runs ``network.airport_pagerank`` over the tables in ``data_dir``.
+    """
     return network.airport_pagerank(cleaned(spark, data_dir))
 
 
 def route_shortest_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least miles between airports over chains of non-stop flights.
+
+    Runs ``network.route_shortest_distance`` over the tables in ``data_dir``.
+    """
     return network.route_shortest_distance(cleaned(spark, data_dir))
 
 
 def airport_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport with the smallest airport text of its undirected connected group.
+
+    Runs ``network.airport_connected_components`` over the tables in ``data_dir``.
+    """
     return network.airport_connected_components(cleaned(spark, data_dir))
 
 
@@ -399,11 +597,19 @@ def fare_regression_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each fare lies from what the fare model expects, in route-typical errors.
+
+    Runs ``models.fare_anomaly_scores`` over the tables in ``data_dir``.
+    """
     path = f"{scratch(spark, 'models')}/fare_anomaly_model"
     return models.fare_anomaly_scores(cleaned(spark, data_dir), path)
 
 
 def route_fare_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes grouped by k-means on standardised (mean fare, mean distance, non-stop share).
+
+    Runs ``models.route_fare_clusters`` over the tables in ``data_dir``.
+    """
     path = f"{scratch(spark, 'models')}/route_clusters"
     return models.route_fare_clusters(cleaned(spark, data_dir), model_path=path)
 
