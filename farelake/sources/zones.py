@@ -49,8 +49,8 @@ def derived_zone(
     root = f"{shared_dir(spark)}/farelake/zones/{name}"
     target = f"{root}/{fingerprint(spark, source_path)}"
     fs, htarget = _fs(spark, target)
-    jvm = spark.sparkContext._jvm
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(htarget, "_SUCCESS")):
+    # A zone folder only appears by renaming a finished staging folder, so it is complete.
+    if fs.exists(htarget):
         return target
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
     build().write.mode("overwrite").parquet(staging)
@@ -58,6 +58,6 @@ def derived_zone(
     published = not fs.exists(htarget) and fs.rename(hstaging, htarget)
     if not published:
         fs.delete(hstaging, True)
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(htarget, "_SUCCESS")):
+        if not fs.exists(htarget):
             raise RuntimeError(f"could not publish zone {target}")
     return target
