@@ -545,11 +545,16 @@ def stream_dedup_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose departure is over ``threshold_hours`` before the latest one seen earlier in their partition.
+    """Stream the topic records and store, per micro-batch, those that arrived over a day late.
 
-    Runs ``stream_jobs.late_messages`` over the tables in ``data_dir``.
+    Runs ``stream_jobs.late_messages_stream``; the per-partition maximum departure is carried
+    between micro-batches in its own small state table.
     """
-    return stream_jobs.late_messages(decode_messages(_records(spark, data_dir, stream=False)))
+    root = scratch(spark, "late_audit")
+    store = result_store(spark, "late_messages")
+    state = result_store(spark, "late_messages_state")
+    log = stream_jobs.late_messages_stream(_records(spark, data_dir), store, state, f"{root}/checkpoint")
+    return log.drop("batch_id")
 
 
 # Route network.
