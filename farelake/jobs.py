@@ -376,20 +376,23 @@ def nightly_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_report_to_database(
-    spark: SparkSession, data_dir: str, report: str = "airport_monthly_cumulative_income"
+    spark: SparkSession,
+    data_dir: str,
+    report: str = "airport_monthly_cumulative_income",
+    table: str | None = None,
 ) -> DataFrame:
     """Store a report as a table twice in a row and read the table back.
 
     The table is in the configured JDBC database, or else a Parquet table under the shared folder.
     """
-    table = result_store(spark, report)
+    store = result_store(spark, table or report)
     built = reports.REPORTS[report](cleaned(spark, data_dir))
-    if isinstance(table, JdbcTable):
-        pipeline.export_report(built, table.url, table.table, table.properties)
-        return pipeline.export_report(built, table.url, table.table, table.properties)
-    table.replace(built)
-    table.replace(built)
-    return table.read(spark).drop("batch_id")
+    if isinstance(store, JdbcTable):
+        pipeline.export_report(built, store.url, store.table, store.properties)
+        return pipeline.export_report(built, store.url, store.table, store.properties)
+    store.replace(built)
+    store.replace(built)
+    return store.read(spark).drop("batch_id")
 
 
 def clean_zone_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
