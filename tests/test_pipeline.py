@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from farelake import jobs
 from farelake.plans import cleaning, pipeline, reports
 from farelake.schemas import RAW_ITINERARY_COLUMNS
+from farelake.session import scratch, shared_dir
+from farelake.sources.files import spread_small_input
 from farelake.sources.zones import derived_zone
 
 
@@ -103,3 +105,18 @@ def test_transformed_zone_follows_the_export(spark, sf001, tmp_folder):
     second = derived_zone(spark, source, "t", lambda: spark.read.parquet(source))
     assert second != first
     assert spark.read.parquet(second).count() == 70
+
+
+def test_spread_small_input_only_when_needed(spark):
+    one = spark.range(100).coalesce(1)
+    spread = spread_small_input(one, min_partitions=4)
+    assert spread.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
+    many = spark.range(100).repartition(6)
+    assert spread_small_input(many, min_partitions=4) is many
+
+
+def test_scratch_folders_are_new_and_under_the_shared_folder(spark):
+    root = shared_dir(spark)
+    a, b = scratch(spark, "job"), scratch(spark, "job")
+    assert a != b and a.startswith(root) and b.startswith(root)
