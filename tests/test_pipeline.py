@@ -120,3 +120,11 @@ def test_scratch_folders_are_new_and_under_the_shared_folder(spark):
     root = shared_dir(spark)
     a, b = scratch(spark, "job"), scratch(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_raw_zone_keeps_columns_by_name(spark, sf001, tmp_folder):
+    export = jobs.raw_itineraries(spark, sf001)
+    reordered = export.select(*reversed(export.columns))
+    back = pipeline.ingest_raw(reordered, f"{tmp_folder}/raw")
+    assert back.columns == reordered.columns
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, reordered.collect()))
