@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from farelake import jobs
 from farelake.schemas import TOPIC_RECORD_SCHEMA, TRIP_COLUMNS
-from farelake.sources.messages import decode_messages, encode_trips, message_text, read_messages, split_fields
+from farelake.sources.messages import (
+    decode_messages,
+    encode_trips,
+    message_text,
+    publish_messages,
+    read_messages,
+    split_fields,
+)
 from farelake.streaming import jobs as stream_jobs
 from farelake.streaming import transforms
 from farelake.streaming.sinks import FileTable
@@ -108,3 +115,13 @@ def test_origin_distinct_legs_within_error(spark, sf001, tmp_folder):
     for origin, count in exact.items():
         bound = 2 if count < 40 else 0.05 * count
         assert abs(estimates[origin] - count) <= bound
+
+
+def test_publish_to_text_files_round_trips(spark, sf001, tmp_folder):
+    trips = jobs.read_table(spark, sf001, "trip_segments")
+    publish_messages(trips, sink="text", path=f"{tmp_folder}/lines")
+    lines = spark.read.text(f"{tmp_folder}/lines")
+    assert lines.count() == trips.count()
+    decoded = lines.select(split_fields(F.col("value")).alias("f")).select("f.*")
+    want = trips.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in TRIP_COLUMNS])
+    assert sorted(map(tuple, decoded.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
