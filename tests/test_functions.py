@@ -79,3 +79,12 @@ def test_tumbling_count_skips_null_times(spark):
     df = spark.createDataFrame([(t(2024, 1, 1, 23, 0), "a"), (t(2024, 1, 2, 1, 0), "a"), (None, "a")], "ts timestamp, k string")
     got = sorted((r.window.start, r.k, r.n) for r in tumbling_count(df, "ts", ["k"], "1 day", out="n").collect())
     assert got == [(t(2024, 1, 1), "a", 1), (t(2024, 1, 2), "a", 1)]
+
+
+def test_cast_columns_money_and_dates(spark):
+    df = spark.createDataFrame([(" 12.345 ", "2026-03-01"), ("N/A", "soon")], "m string, d string")
+    typed = cast_columns(df, {"m": T.DecimalType(12, 2), "d": T.DateType()})
+    assert [(None if r.m is None else str(r.m), r.d) for r in typed.collect()] == [
+        ("12.35", datetime.date(2026, 3, 1)),
+        (None, None),
+    ]
