@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")
     parser.add_argument("--output", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
+    parser.add_argument("--state", help="folder of zones, tables and checkpoints that runs share")
     parser.add_argument("--master", help="Spark master, when not given by spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -45,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     from farelake.session import build_session
 
     spark = build_session(app_name=f"farelake-{args.job}", master=args.master)
+    if args.state:
+        spark.conf.set("spark.farelake.output.dir", args.state)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").format(args.format).save(args.output)

@@ -26,6 +26,9 @@ OFFSET_TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 )
 
+# All characters that count as white space.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
 _WIDE_DECIMAL = "decimal(38,18)"
 # Largest duration part kept before the sum (larger ones cannot give an INT result).
 _PART_LIMIT = 10**12
@@ -36,17 +39,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without surrounding white space of any kind, tabs and line breaks included."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def duration_minutes(c: Column | str, require_hours_and_minutes: bool = False) -> Column:
     """Minutes of an ISO-8601 ``PnDTnHnM`` duration text, or NULL when it is not one.
 
-    Surrounding spaces are ignored; every digit of the days part counts. With
+    Surrounding white space is ignored; every digit of the days part counts. With
     ``require_hours_and_minutes`` the hours and the minutes must both be written, which
     applies the stricter cleaning rule that drops ``PT5H`` or ``PT45M``.
 
     One anchored pattern validates the text; the parts are then cut out with plain
     substring functions, and a result beyond the INT range is NULL.
     """
-    text = F.trim(_col(c))
+    text = trimmed(c)
     pattern = DURATION_PATTERN_STRICT if require_hours_and_minutes else DURATION_PATTERN
     time_part = F.when(F.instr(text, "T") > 0, F.substring_index(text, "T", -1)).otherwise(F.lit(""))
 
@@ -66,29 +74,29 @@ def duration_minutes(c: Column | str, require_hours_and_minutes: bool = False) -
 
 def whole_number(c: Column | str) -> Column:
     """INT from decimal text, truncated toward zero ('947.0' is 947); NULL if not a number."""
-    return F.trim(_col(c)).try_cast(_WIDE_DECIMAL).try_cast("int")
+    return trimmed(c).try_cast(_WIDE_DECIMAL).try_cast("int")
 
 
 def money(c: Column | str) -> Column:
     """DECIMAL(12,2) from decimal text, rounded half-up to cents; NULL for 'N/A', NaN or infinity."""
-    return F.round(F.trim(_col(c)).try_cast(_WIDE_DECIMAL), 2).try_cast(MONEY)
+    return F.round(trimmed(c).try_cast(_WIDE_DECIMAL), 2).try_cast(MONEY)
 
 
 def flag(c: Column | str) -> Column:
     """BOOLEAN from 'true' or 'false' in any letter case; anything else is NULL."""
-    text = F.lower(F.trim(_col(c)))
+    text = F.lower(trimmed(c))
     return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
 
 
 def iso_date(c: Column | str) -> Column:
-    """DATE from text written exactly yyyy-MM-dd (spaces around it ignored); NULL otherwise."""
-    text = F.trim(_col(c))
+    """DATE from text written exactly yyyy-MM-dd (white space around it ignored); NULL otherwise."""
+    text = trimmed(c)
     return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def is_epoch_list(c: Column | str) -> Column:
     """TRUE when the text is one or more whole numbers joined by '||'."""
-    return F.trim(_col(c)).rlike(EPOCH_LIST_PATTERN)
+    return trimmed(c).rlike(EPOCH_LIST_PATTERN)
 
 
 def month_of(c: Column | str) -> Column:
@@ -109,8 +117,11 @@ def utc_day(c: Column | str) -> Column:
 
 def utc_text(c: Column | str) -> Column:
     """An instant rendered in UTC as yyyy-MM-dd'T'HH:mm:ss.SSS'Z'."""
-    shifted = F.to_utc_timestamp(_col(c), F.current_timezone())
-    return F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    # Plain arithmetic on the epoch: a session zone with clock changes can't shift it.
+    millis = F.unix_millis(_col(c))
+    part = lambda unit, size: F.floor(millis / F.lit(unit)) % size
+    clock = F.format_string("T%02d:%02d:%02d.%03dZ", part(3_600_000, 24), part(60_000, 60), part(1000, 60), part(1, 1000))
+    return F.concat(utc_day(c).cast("string"), clock)
 
 
 def window_label(c: Column | str) -> Column:

@@ -2,8 +2,8 @@
 
 The folder holds one Parquet table per input (``itineraries``, ``trip_segments``,
 ``segment_messages``). Jobs that write (zones, result tables, stream sinks and their
-checkpoints) put their output in a new folder under the session's shared folder
-(``spark.checkpoint.dir``) and return what they wrote, read back.
+checkpoints) keep their output under ``spark.farelake.output.dir``, where the next run goes
+on from it, or else in a new folder under the shared one, and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from farelake.plans import analytics, approximate, cleaning, connections, models, network, pipeline, reports
 from farelake.schemas import CLEAN_ITINERARY_COLUMNS, CLEAN_ITINERARY_FIELDS
-from farelake.session import scratch
-from farelake.sources.files import read_table, read_zone, spread_small_input
+from farelake.session import job_folder
+from farelake.sources.files import read_input, read_table, read_zone
 from farelake.sources.messages import decode_messages, publish_messages, read_messages
 from farelake.sources.zones import derived_zone
 from farelake.streaming import jobs as stream_jobs
@@ -32,8 +32,8 @@ TRANSFORMED_SCHEMA = T.StructType(
 
 
 def raw_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw itinerary export, every column text, spread over the cluster's cores."""
-    return spread_small_input(read_table(spark, data_dir, ITINERARIES))
+    """The raw itinerary export, every column text."""
+    return read_input(spark, data_dir, ITINERARIES)
 
 
 def transformed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def transformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = f"{data_dir.rstrip('/')}/{ITINERARIES}.parquet"
     folder = derived_zone(
-        spark, source, "itineraries_transformed",
+        spark, source, f"itineraries_transformed_v{cleaning.RULES_VERSION}",
         lambda: cleaning.clean_keeping_search_date(raw_itineraries(spark, data_dir)),
     )
     return spark.read.schema(TRANSFORMED_SCHEMA).parquet(folder)
@@ -349,29 +349,27 @@ def stratified_itinerary_sample(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def ingest_raw_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the export in a raw zone twice (the second load replaces the first) and read it back."""
-    zone = f"{scratch(spark, 'raw_zone')}/itineraries"
+    """Land the export in the raw zone, replacing the previous load, and read it back."""
+    zone = f"{job_folder(spark, 'raw_zone')}/itineraries"
     export = raw_itineraries(spark, data_dir)
-    pipeline.ingest_raw(export, zone)
     return pipeline.ingest_raw(export, zone)
 
 
 def quarantine_bad_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the transformed zone and, beside it, the rows cleaning drops; return the latter."""
-    root = scratch(spark, "zones")
+    root = job_folder(spark, "zones")
     pipeline.transform_zone(raw_itineraries(spark, data_dir), f"{root}/transformed", f"{root}/quarantine")
     return cleaning.quarantine_summary(read_zone(spark, f"{root}/quarantine", "parquet"))
 
 
 def nightly_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run land, clean and the ten reports twice into the same zones and report store; report the counts.
+    """Land the export, clean it and store the ten reports, replacing the previous run; report the counts.
 
     Reports go to the configured JDBC database, or else to Parquet tables under the shared folder.
     """
-    root = scratch(spark, "nightly")
+    root = job_folder(spark, "nightly")
     store = _report_store(spark, root)
     export = raw_itineraries(spark, data_dir)
-    pipeline.nightly_report_run(export, f"{root}/raw", f"{root}/transformed", store)
     return pipeline.nightly_report_run(export, f"{root}/raw", f"{root}/transformed", store)
 
 
@@ -381,33 +379,29 @@ def export_report_to_database(
     report: str = "airport_monthly_cumulative_income",
     table: str | None = None,
 ) -> DataFrame:
-    """Store a report as a table twice in a row and read the table back.
+    """Store a report as a table, replacing the previous one, and read the table back.
 
     The table is in the configured JDBC database, or else a Parquet table under the shared folder.
     """
     store = result_store(spark, table or report)
     built = reports.REPORTS[report](cleaned(spark, data_dir))
     if isinstance(store, JdbcTable):
-        pipeline.export_report(built, store.url, store.table, store.properties)
         return pipeline.export_report(built, store.url, store.table, store.properties)
     store.replace(built)
-    store.replace(built)
     return store.read(spark).drop("batch_id")
 
 
 def clean_zone_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cleaned rows by flight month (twice, replacing the months) and read the zone back."""
-    zone = f"{scratch(spark, 'monthly_zone')}/itineraries"
+    """Store the cleaned rows by flight month, replacing the months present, and read the zone back."""
+    zone = f"{job_folder(spark, 'monthly_zone')}/itineraries"
     clean = cleaned(spark, data_dir)
-    pipeline.clean_zone_by_month(clean, zone)
     return pipeline.clean_zone_by_month(clean, zone)
 
 
 def leg_latest_fare_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the load into an empty latest-offer table, then merge it again (a no-op)."""
-    table = pipeline.LatestFareTable(spark, scratch(spark, "latest_fares"))
+    """Merge the load into the table of each leg's latest offer."""
+    table = pipeline.LatestFareTable(spark, job_folder(spark, "latest_fares"))
     load = cleaned_with_search_date(spark, data_dir)
-    table.merge(load)
     return table.merge(load)
 
 
@@ -427,8 +421,7 @@ def _report_store(spark: SparkSession, root: str) -> pipeline.ReportStore:
 
 def _records(spark: SparkSession, data_dir: str, stream: bool = True) -> DataFrame:
     """The recorded topic records, replayed as a stream or read as a batch."""
-    records = read_messages(spark, "parquet", path=f"{data_dir.rstrip('/')}/{SEGMENT_MESSAGES}.parquet", stream=stream)
-    return records if stream else spread_small_input(records)
+    return read_messages(spark, "parquet", path=f"{data_dir.rstrip('/')}/{SEGMENT_MESSAGES}.parquet", stream=stream)
 
 
 def decode_segment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,13 +434,13 @@ def stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Runs ``stream_jobs.quarantine_stream`` over the tables in ``data_dir``.
     """
-    root = scratch(spark, "message_quarantine")
+    root = job_folder(spark, "message_quarantine")
     return stream_jobs.quarantine_stream(_records(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
 
 
 def publish_segment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every trip of the replay file as one message, here to a Parquet folder."""
-    path = f"{scratch(spark, 'published')}/messages"
+    path = f"{job_folder(spark, 'published')}/messages"
     publish_messages(read_table(spark, data_dir, TRIP_SEGMENTS), sink="parquet", path=path)
     return spark.read.parquet(path)
 
@@ -457,7 +450,7 @@ def stream_fleet_usage_changelog(spark: SparkSession, data_dir: str) -> DataFram
 
     Runs ``stream_jobs.fleet_usage_stream`` over the tables in ``data_dir``.
     """
-    root = scratch(spark, "fleet_usage")
+    root = job_folder(spark, "fleet_usage")
     store = result_store(spark, "fleet_usage")
     return stream_jobs.fleet_usage_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
 
@@ -472,7 +465,7 @@ def stream_fleet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trips against the connecting legs of the transformed zone (read once)."""
-    root = scratch(spark, "layovers")
+    root = job_folder(spark, "layovers")
     clean = cleaned(spark, data_dir)
     store = result_store(spark, "layovers")
     log = stream_jobs.layovers_stream(
@@ -486,7 +479,7 @@ def stream_daily_airline_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
     Runs ``stream_jobs.latest_daily_counts`` over the tables in ``data_dir``.
     """
-    root = scratch(spark, "daily_counts")
+    root = job_folder(spark, "daily_counts")
     store = result_store(spark, "daily_airline_counts")
     log = stream_jobs.daily_airline_counts_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
     return stream_jobs.latest_daily_counts(log)
@@ -497,7 +490,7 @@ def stream_hub_layover_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Runs ``stream_jobs.hub_layover_stats_stream`` over the tables in ``data_dir``.
     """
-    root = scratch(spark, "hub_layovers")
+    root = job_folder(spark, "hub_layovers")
     store = result_store(spark, "hub_layover_stats")
     return stream_jobs.hub_layover_stats_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
 
@@ -507,13 +500,13 @@ def stream_hourly_departures_watermarked(spark: SparkSession, data_dir: str) ->
 
     Runs ``stream_jobs.hourly_departures_stream`` over the tables in ``data_dir``.
     """
-    root = scratch(spark, "hourly_departures")
+    root = job_folder(spark, "hourly_departures")
     return stream_jobs.hourly_departures_stream(_records(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
 
 
 def stream_segments_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream decoded records into day folders with exactly-once commits; read the folder back."""
-    root = scratch(spark, "segments")
+    root = job_folder(spark, "segments")
     landed = stream_jobs.segments_to_files(_records(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
     return landed.select(
         "partition",
@@ -532,7 +525,7 @@ def stream_origin_distinct_legs_approx(spark: SparkSession, data_dir: str) -> Da
 
     Runs ``stream_jobs.origin_distinct_legs_stream`` over the tables in ``data_dir``.
     """
-    root = scratch(spark, "origin_legs")
+    root = job_folder(spark, "origin_legs")
     store = result_store(spark, "origin_distinct_legs")
     return stream_jobs.origin_distinct_legs_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
 
@@ -542,7 +535,7 @@ def stream_dedup_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Runs ``stream_jobs.dedup_retries_stream`` over the tables in ``data_dir``.
     """
-    root = scratch(spark, "dedup")
+    root = job_folder(spark, "dedup")
     store = result_store(spark, "first_copies")
     return stream_jobs.dedup_retries_stream(_records(spark, data_dir), store, f"{root}/checkpoint")
 
@@ -553,7 +546,7 @@ def stream_late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Runs ``stream_jobs.late_messages_stream``; the per-partition maximum departure is carried
     between micro-batches in its own small state table.
     """
-    root = scratch(spark, "late_audit")
+    root = job_folder(spark, "late_audit")
     store = result_store(spark, "late_messages")
     state = result_store(spark, "late_messages_state")
     log = stream_jobs.late_messages_stream(_records(spark, data_dir), store, state, f"{root}/checkpoint")
@@ -600,7 +593,7 @@ def airport_connected_components(spark: SparkSession, data_dir: str) -> DataFram
 
 def fare_regression_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the fare model on the non-held-out rows, save it, and predict the held-out rows."""
-    path = f"{scratch(spark, 'models')}/fare_model"
+    path = f"{job_folder(spark, 'models')}/fare_model"
     return models.fare_regression(cleaned(spark, data_dir), path)
 
 
@@ -609,7 +602,7 @@ def fare_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Runs ``models.fare_anomaly_scores`` over the tables in ``data_dir``.
     """
-    path = f"{scratch(spark, 'models')}/fare_anomaly_model"
+    path = f"{job_folder(spark, 'models')}/fare_anomaly_model"
     return models.fare_anomaly_scores(cleaned(spark, data_dir), path)
 
 
@@ -618,7 +611,7 @@ def route_fare_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Runs ``models.route_fare_clusters`` over the tables in ``data_dir``.
     """
-    path = f"{scratch(spark, 'models')}/route_clusters"
+    path = f"{job_folder(spark, 'models')}/route_clusters"
     return models.route_fare_clusters(cleaned(spark, data_dir), model_path=path)
 
 
@@ -627,4 +620,4 @@ def route_fare_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airline_interline_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each airline's connecting trips whose second segment is on another airline."""
-    return connections.airline_interline_share(spread_small_input(read_table(spark, data_dir, TRIP_SEGMENTS)))
+    return connections.airline_interline_share(read_input(spark, data_dir, TRIP_SEGMENTS))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.functions.columns import flag, money, whole_number
+from farelake.functions.columns import flag, money, trimmed, whole_number
 
 
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def lenient(column: str, dtype: T.DataType) -> Column:
         return flag(column)
     if isinstance(dtype, T.DecimalType) and dtype.scale == 2:
         return money(column).cast(dtype)
-    return F.trim(F.col(column)).try_cast(dtype)
+    return trimmed(column).try_cast(dtype)
 
 
 def cast_columns(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:

@@ -9,12 +9,20 @@ back to the driver per round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import materialize
 
 
+def _check_rounds(done: int, most: int) -> None:
+    """Stop a run that has not converged, rather than return part of its result."""
+    if done >= most:
+        raise RuntimeError(f"no final result after {most} rounds")
+
+
 def nodes_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Every node that appears as an edge's source or destination."""
     return edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
@@ -30,7 +38,8 @@ def shortest_hops(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     known = materialize(e.withColumn("hops", F.lit(1)))
     frontier = known
     hops = 1
-    while hops < max_rounds:
+    while True:
+        _check_rounds(hops, max_rounds)
         hops += 1
         step = (
             frontier.alias("f")
@@ -56,7 +65,8 @@ def shortest_paths(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     e = materialize(edges.groupBy("src", "dst").agg(F.min("length").alias("length")))
     best = e
     improved = e
-    for _ in range(max_rounds):
+    for done in count():
+        _check_rounds(done, max_rounds)
         cand = (
             improved.alias("p")
             .join(e.alias("e"), F.col("p.dst") == F.col("e.src"))
@@ -89,7 +99,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     )
     labels = materialize(nodes_of(both).select("node", F.col("node").alias("component")))
-    for _ in range(max_rounds):
+    for done in count():
+        _check_rounds(done, max_rounds)
         offered = (
             both.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -128,7 +139,8 @@ def pagerank(
     n = nodes.count()
     sinks = materialize(nodes.join(out.withColumnRenamed("src", "node"), "node", "left_anti"))
     ranks = materialize(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_rounds):
+    for done in count():
+        _check_rounds(done, max_rounds)
         dangling = ranks.join(sinks, "node", "left_semi").agg(F.sum("rank")).first()[0] or 0.0
         spread = (
             ranks.withColumnRenamed("node", "src")

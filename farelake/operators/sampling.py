@@ -19,11 +19,14 @@ def stratified_sample(
     Each row draws a seeded uniform key; the sample is each stratum's rows with the smallest
     keys. The cut is found from a histogram of the keys over ``buckets`` equal buckets per
     stratum (a small aggregate), so only the rows of one boundary bucket per stratum are
-    ever sorted. Repeated input rows are separate candidates. The same seed over the same
-    input gives the same sample.
+    ever sorted. Repeated input rows are separate candidates. The keys are hashes of the
+    rows, so the same seed gives the same sample however the rows are stored or split.
     """
     cols = list(df.columns)
-    drawn = df.withColumn("__r", F.rand(seed)).withColumn(
+    # Equal rows are numbered, so that each copy draws for itself.
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    rows = copies.select(*cols, F.explode(F.sequence(F.lit(1), "__copies")).alias("__copy"))
+    drawn = rows.select(*cols, (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "__copy", *cols), 11) / F.lit(float(1 << 53))).alias("__r")).withColumn(
         "__b", F.least(F.floor(F.col("__r") * buckets).cast("int"), F.lit(buckets - 1))
     )
     hist = drawn.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__c"))
@@ -49,6 +52,6 @@ def stratified_sample(
     marked = attach(drawn, cuts, keys).where(F.col("__b") <= F.col("__cut_b"))
     inside = marked.where(F.col("__b") < F.col("__cut_b")).select(*cols)
     boundary = marked.where(F.col("__b") == F.col("__cut_b"))
-    rn = F.row_number().over(Window.partitionBy(*keys).orderBy("__r"))
+    rn = F.row_number().over(Window.partitionBy(*keys).orderBy("__r", *cols))
     edge = boundary.withColumn("__rn", rn).where(F.col("__rn") <= F.col("__need")).select(*cols)
     return inside.unionByName(edge)

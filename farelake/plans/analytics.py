@@ -124,16 +124,27 @@ def nonstop_fare_premium(clean: DataFrame) -> DataFrame:
     )
 
 
-def fare_outliers_by_route(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Itineraries whose fare lies more than ``threshold`` population standard deviations from the route mean."""
+def fare_outliers_by_route(clean: DataFrame, threshold: int = 3) -> DataFrame:
+    """Itineraries whose fare lies more than ``threshold`` population standard deviations from the route mean.
+
+    Decided on whole cents: with n fares of sum s and sum of squares q, a fare x is an outlier
+    if (n x - s)^2 > threshold^2 (n q - s^2). A fare exactly at the threshold never is.
+    """
+    whole = lambda c: c.cast("decimal(38,0)")
+    cents = (F.col("totalFare") * 100).cast("bigint")
     stats = clean.groupBy(*ROUTE_KEYS).agg(
-        F.avg(_fare()).alias("route_mean"), F.stddev_pop(_fare()).alias("route_stddev")
-    ).where(F.col("route_stddev") > 0)
+        exact_mean("totalFare").alias("route_mean"),
+        whole(F.count("totalFare")).alias("__n"), whole(F.sum(whole(cents))).alias("__s"), whole(F.sum(whole(cents) * whole(cents))).alias("__q"),
+    )
+    spread = F.col("__n") * F.col("__q") - F.col("__s") * F.col("__s")
+    stats = stats.withColumn("__v", whole(spread)).where("__v > 0")
+    stats = stats.withColumn("route_stddev", F.sqrt(F.col("__v").cast("double")) / F.col("__n").cast("double") / 100)
     rows = attach(clean.select("id", "legId", *ROUTE_KEYS, "totalFare"), stats, ROUTE_KEYS)
-    z = (_fare() - F.col("route_mean")) / F.col("route_stddev")
-    return rows.select(
+    away = whole(F.col("__n") * cents - F.col("__s"))
+    z = away.cast("double") / F.sqrt(F.col("__v").cast("double"))
+    return rows.where(away * away > F.col("__v") * threshold**2).select(
         "id", "legId", *ROUTE_KEYS, _fare().alias("totalFare"), "route_mean", "route_stddev", z.alias("z_score")
-    ).where(F.abs(F.col("z_score")) > threshold)
+    )
 
 
 def route_monthly_rollup(clean: DataFrame) -> DataFrame:
@@ -218,7 +229,7 @@ def monthly_route_fare_trend(clean: DataFrame) -> DataFrame:
         F.date_format("__m", "yyyy-MM").alias("month"),
         "avg_total_fare",
         prev,
-        (F.lit(100.0) * (F.col("avg_total_fare") - prev) / prev).alias("pct_change"),
+        F.try_divide(F.lit(100.0) * (F.col("avg_total_fare") - prev), prev).alias("pct_change"),
     )
 
 

@@ -58,13 +58,17 @@ FROM c GROUP BY 1, 2
 """
 
 FARE_OUTLIERS_BY_ROUTE = """
-SELECT * FROM (
+SELECT id, legId, startingAirport, destinationAirport, totalFare, route_mean,
+  sqrt(CAST(n * q - s * s AS DOUBLE)) / n / 100 AS route_stddev,
+  CAST(n * x - s AS DOUBLE) / sqrt(CAST(n * q - s * s AS DOUBLE)) AS z_score
+FROM (
   SELECT id, legId, startingAirport, destinationAirport, CAST(totalFare AS DOUBLE) AS totalFare,
-    avg(CAST(totalFare AS DOUBLE)) OVER w AS route_mean, stddev_pop(CAST(totalFare AS DOUBLE)) OVER w AS route_stddev,
-    (CAST(totalFare AS DOUBLE) - avg(CAST(totalFare AS DOUBLE)) OVER w) / stddev_pop(CAST(totalFare AS DOUBLE)) OVER w
-      AS z_score
-  FROM c WINDOW w AS (PARTITION BY startingAirport, destinationAirport)
-) t WHERE route_stddev > 0 AND abs(z_score) > 3
+    CAST(sum(totalFare) OVER w AS DOUBLE) / count(*) OVER w AS route_mean,
+    CAST(totalFare * 100 AS HUGEINT) AS x, CAST(count(*) OVER w AS HUGEINT) AS n,
+    CAST(sum(CAST(totalFare * 100 AS BIGINT)) OVER w AS HUGEINT) AS s,
+    CAST(sum(CAST(totalFare * 100 AS BIGINT) * CAST(totalFare * 100 AS BIGINT)) OVER w AS HUGEINT) AS q
+  FROM c WINDOW w AS (PARTITION BY startingAirport, destinationAirport)) t
+WHERE (n * x - s) * (n * x - s) > 9 * (n * q - s * s) AND n * q > s * s
 """
 
 ROUTE_MONTHLY_ROLLUP = """
@@ -108,7 +112,7 @@ FROM c GROUP BY 1, 2, 3
 MONTHLY_ROUTE_FARE_TREND = """
 SELECT a.startingAirport, a.destinationAirport, strftime(a.mon, '%Y-%m') AS month, a.avg_total_fare,
   b.avg_total_fare AS previous_month_avg,
-  100.0 * (a.avg_total_fare - b.avg_total_fare) / b.avg_total_fare AS pct_change
+  100.0 * (a.avg_total_fare - b.avg_total_fare) / nullif(b.avg_total_fare, 0) AS pct_change
 FROM (SELECT startingAirport, destinationAirport, date_trunc('month', flightDate) AS mon,
              CAST(sum(totalFare) AS DOUBLE) / count(*) AS avg_total_fare FROM c GROUP BY 1, 2, 3) a
 LEFT JOIN (SELECT startingAirport, destinationAirport, date_trunc('month', flightDate) AS mon,

@@ -16,6 +16,7 @@ from farelake.functions.columns import (
     is_epoch_list,
     iso_date,
     money,
+    trimmed,
     whole_number,
 )
 from farelake.operators.filters import all_present, project_then_keep
@@ -24,6 +25,9 @@ from farelake.schemas import RAW_ITINERARY_COLUMNS
 # Raw columns compared as exact text, never parsed.
 TEXT_COLUMNS = ("id", "legId", "startingAirport", "destinationAirport")
 
+# Raise this with every change of the cleaning rules, so that stored zones are built anew.
+RULES_VERSION = 2
+
 
 def typed_columns(require_hours_and_minutes: bool = False) -> dict[str, Column]:
     """The 12 cleaned columns as expressions over the raw text columns, in output order."""
@@ -93,7 +97,7 @@ def quarantine_summary(quarantined: DataFrame) -> DataFrame:
 
 
 def _missing(c: str) -> Column:
-    return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+    return F.col(c).isNull() | (trimmed(c) == "")
 
 
 def _invalid_checks() -> dict[str, Column]:

@@ -32,6 +32,16 @@ def scratch(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/farelake/{job}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """Where ``job`` keeps its zones, tables and stream checkpoints.
+
+    With ``spark.farelake.output.dir`` it is always the same folder there: the next run replaces
+    a zone, merges into a table or resumes a stream. Without it every run gets a new folder.
+    """
+    folder = spark.conf.get("spark.farelake.output.dir", None)
+    return f"{folder.rstrip('/')}/{job}" if folder else scratch(spark, job)
+
+
 def build_session(app_name: str = "farelake", master: str | None = None, **conf: str) -> SparkSession:
     """A session with adaptive execution on, for scripts and command-line use."""
     builder = SparkSession.builder.appName(app_name)

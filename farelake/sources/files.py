@@ -6,38 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Marker for NULL in zone CSV files, so that NULL and empty text stay distinct.
-ZONE_NULL_MARKER = "\\N"
-
-# CSV options for zone files: header line, values kept exactly (spaces included), doubled
-# quotes as the escape, and an explicit NULL marker; empty text is written as "".
-ZONE_CSV_OPTIONS = {
-    "header": "true",
-    "nullValue": ZONE_NULL_MARKER,
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-ZONE_CSV_WRITE_OPTIONS = {**ZONE_CSV_OPTIONS, "emptyValue": '""'}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least as many partitions as the cluster has cores.
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name``, dealt over more tasks than it has splits if the session asks for that.
 
-    A scan of few large files (or one row group) yields fewer tasks than cores, which
-    leaves CPU-heavy parsing on one core. Only then is the input redistributed; a scan that
-    already has enough splits, as any large input does, is returned unchanged.
+    Parsing text costs far more than reading it, so an export of few large splits may gain from
+    ``spark.farelake.input.partitions``. Unset, as for any input with many splits, nothing moves.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    table = read_table(spark, data_dir, name)
+    partitions = spark.conf.get("spark.farelake.input.partitions", None)
+    return table.repartition(int(partitions)) if partitions else table
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -69,26 +51,24 @@ def write_zone(
 ) -> None:
     """Replace a zone with ``df``.
 
-    ``fmt`` is ``csv`` (header, NULL marker, exact text) or any Spark file format. With
+    ``fmt`` is any Spark file format but CSV, which can't hold line breaks, empty text and NULL
+    alike. With
     ``partition_by`` one folder is written per value; ``replace_partitions_only`` then
     replaces only the folders present in ``df`` and leaves the others untouched.
     """
+    if fmt == "csv":
+        raise ValueError("a CSV zone would change texts; use parquet, orc or json")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
         if replace_partitions_only:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-    if fmt == "csv":
-        writer.options(**ZONE_CSV_WRITE_OPTIONS).csv(path)
-    else:
-        writer.format(fmt).save(path)
+    writer.format(fmt).save(path)
 
 
 def read_zone(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
-    """Read a zone written by :func:`write_zone`; CSV zones come back as text columns."""
+    """Read a zone written by :func:`write_zone`."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    if fmt == "csv":
-        return reader.options(**ZONE_CSV_OPTIONS).option("inferSchema", "false").csv(path)
     return reader.format(fmt).load(path)

@@ -88,7 +88,8 @@ def message_text(value: Column | str = "value") -> Column:
 
 def split_fields(text: Column) -> Column:
     """The line's 21 fields as text, by position; quoted fields keep their commas."""
-    return F.from_csv(text, TRIP_TEXT_DDL, DECODE_CSV_OPTIONS)
+    # Spark's CSV parser fails beyond 20,480 columns; what follows the first 20,000 is surplus.
+    return F.from_csv(F.substring_index(text, ",", 20_000), TRIP_TEXT_DDL, DECODE_CSV_OPTIONS)
 
 
 def field_count(text: Column) -> Column:

@@ -4,25 +4,27 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from farelake import jobs
 from farelake.plans import cleaning, pipeline, reports
 from farelake.schemas import RAW_ITINERARY_COLUMNS
 from farelake.session import scratch, shared_dir
-from farelake.sources.files import spread_small_input
+from farelake.sources.files import read_input, write_zone
 from farelake.sources.zones import derived_zone
 
 
 def test_raw_zone_round_trip_keeps_every_text(spark, odd, tmp_folder):
     export = jobs.raw_itineraries(spark, odd)
-    # Invented rows with empty text, spaces, a comma and quotes next to NULLs.
+    # Invented rows with empty text, spaces, quotes, line breaks and a text like a NULL marker next to NULLs.
     extra = spark.createDataFrame(
-        [tuple([""] * 15), tuple([" VRN ", 'a,"b"'] + [None] * 13)],
+        [tuple([""] * 15), tuple([" VRN ", 'a,"b"'] + [None] * 13), tuple(["a\nb", "a\r\nb", "\\N"] + [None] * 12)],
         ", ".join(f"`{c}` string" for c in RAW_ITINERARY_COLUMNS),
     )
     export = export.unionByName(extra)
-    for fmt in ("csv", "parquet"):
+    for fmt in ("parquet", "orc"):
         zone = f"{tmp_folder}/raw_{fmt}"
         pipeline.ingest_raw(export, zone, fmt)
         back = pipeline.ingest_raw(export, zone, fmt)
@@ -107,13 +109,31 @@ def test_transformed_zone_follows_the_export(spark, sf001, tmp_folder):
     assert spark.read.parquet(second).count() == 70
 
 
-def test_spread_small_input_only_when_needed(spark):
-    one = spark.range(100).coalesce(1)
-    spread = spread_small_input(one, min_partitions=4)
-    assert spread.rdd.getNumPartitions() == 4
-    assert sorted(r.id for r in spread.collect()) == list(range(100))
-    many = spark.range(100).repartition(6)
-    assert spread_small_input(many, min_partitions=4) is many
+def test_input_is_dealt_out_only_on_request(spark, sf001):
+    splits = read_input(spark, sf001, "itineraries").rdd.getNumPartitions()
+    spark.conf.set("spark.farelake.input.partitions", splits + 3)
+    try:
+        assert read_input(spark, sf001, "itineraries").rdd.getNumPartitions() == splits + 3
+    finally:
+        spark.conf.unset("spark.farelake.input.partitions")
+
+
+def test_csv_zones_are_refused(spark, tmp_folder):
+    with pytest.raises(ValueError):
+        write_zone(spark.range(1), f"{tmp_folder}/zone", "csv")
+
+
+def test_jobs_go_on_from_their_last_run(spark, odd, tmp_folder):
+    spark.conf.set("spark.farelake.output.dir", tmp_folder)
+    try:
+        first = jobs.stream_fleet_usage(spark, odd).collect()
+        assert Counter(jobs.stream_fleet_usage(spark, odd).collect()) == Counter(first)
+        offers = jobs.leg_latest_fare_upsert(spark, odd).count()
+        assert jobs.leg_latest_fare_upsert(spark, odd).count() == offers
+        rows = jobs.ingest_raw_itineraries(spark, odd).count()
+        assert jobs.ingest_raw_itineraries(spark, odd).count() == rows
+    finally:
+        spark.conf.unset("spark.farelake.output.dir")
 
 
 def test_scratch_folders_are_new_and_under_the_shared_folder(spark):
