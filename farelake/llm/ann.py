@@ -31,8 +31,9 @@ MAX_COPIES = 4
 # Links of a centroid, and the candidates that a search of their graph keeps.
 LINKS = 24
 BEAM = 64
-# A query reads the lists at most this much farther than the nearest.
+# A query reads its LEAST_LISTS nearest lists and others at most this much farther than the nearest.
 PRUNE_RATIO = 1.15
+LEAST_LISTS = 8
 
 
 def balanced_centroids(sample: np.ndarray, lists: int, seed: int = 0) -> np.ndarray:
@@ -143,7 +144,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, vec_id
             row, lists = [], []
             for i, query in enumerate(_matrix(batch["vector"])):
                 found, near = graph.search(query)
-                keep = found[near <= PRUNE_RATIO * near[0]]
+                keep = found[(near <= PRUNE_RATIO * near[0]) | (np.arange(len(near)) < LEAST_LISTS)]
                 row += [i] * len(keep)
                 lists += keep.tolist()
             yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row, pa.int64())).columns, pa.array(lists, pa.int32())], names=["vector", "asking", "list"])

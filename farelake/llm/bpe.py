@@ -17,7 +17,7 @@ from functools import cache
 from unicodedata import normalize
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,10 @@ from pyspark.sql import types as T
 
 WORD_END = "</w>"
 # Words, and chunks between white space, whose tokens a worker remembers, and the longest such.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 150_000
 CACHE_LENGTH = 100
-# Token ids decoded at a time.
+# Texts coded before their results are handed on, and token ids decoded at a time.
+ROWS_AT_ONCE = 256
 DECODE_STEP = 1 << 16
 
 
@@ -182,30 +183,33 @@ def _coders(spec: str) -> tuple[StreamingEncoder, StreamingDecoder]:
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
-    """``docs`` with token_ids (packed little-endian unsigned 32-bit ids), n_tokens and decoded text.
+    """``docs`` with its texts replaced by token_ids, n_tokens and the text decoded from these ids.
 
-    ``tokenizer_file`` is a byte-level BPE vocabulary with word ends in the tokenizers library's
-    JSON form; a few MB at most, it travels to the workers with the job. NULL counts as empty and
-    gives no tokens. Columns of ``docs`` with these three names are replaced.
+    ``token_ids`` holds packed little-endian unsigned 32-bit ids. ``tokenizer_file`` is a
+    byte-level BPE vocabulary with word ends in the tokenizers library's JSON form; a few MB at
+    most, it travels to the workers with the job. NULL counts as empty and gives no tokens.
+    Columns of ``docs`` with the three new names are replaced.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf(T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())]))
-    def code(texts: pd.Series) -> pd.DataFrame:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = _coders(spec.value)
-        ids = [encoder.encode(t or b"") for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": list(map(decoder.decode, ids))})
-
-    names = ("token_ids", "n_tokens", "decoded")
-    kept = [docs[c] for c in docs.columns if c.lower() not in names]
-    coded = docs.select(*kept, code(docs[text].cast("binary")).alias("__coded"))
-    return coded.select(
-        *[coded[c] for c in coded.columns if c != "__coded"],
-        F.col("__coded.ids").alias("token_ids"),
-        (F.octet_length("__coded.ids") / 4).cast("long").alias("n_tokens"),
-        F.col("__coded.decoded").alias("decoded"),
-    )
+        for batch in batches:
+            # Small results keep few decoded texts in memory at a time.
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids = [encoder.encode(t or b"") for t in part["text"].to_pylist()]
+                coded = [pa.array(ids, pa.binary()), pa.array(map(decoder.decode, ids), pa.string())]
+                yield pa.RecordBatch.from_arrays([part["row"], *coded], names=["row", "token_ids", "decoded"])
+
+    new = ("token_ids", "n_tokens", "decoded")
+    others = [c for c in docs.columns if c != text and c.lower() not in new]
+    rows = docs.select(F.struct(F.lit(0).alias("__"), *[docs[c] for c in others]).alias("row"), docs[text].cast("binary").alias("text"))
+    schema = T.StructType([rows.schema["row"], T.StructField("token_ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+    coded = rows.mapInArrow(code, schema)
+    count = (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens")
+    return coded.select(*[F.col("row")[c].alias(c) for c in others], "token_ids", count, "decoded")
 
 
 def tokenized_documents(spark, data_dir: str) -> DataFrame:

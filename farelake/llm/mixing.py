@@ -23,8 +23,9 @@ from farelake.operators.joins import materialize
 WEIGHTS = (5, 2, 1)
 # No source and no document is repeated more often than this.
 MAX_REPEATS = 3
-# Words of a block, on average.
+# Words of a block, on average, and of an output shard, at most about.
 BLOCK_WORDS = 200_000
+SHARD_WORDS = 4_000_000
 
 
 @F.pandas_udf(T.LongType())
@@ -93,13 +94,14 @@ def _unit(seed: int, *columns: Column) -> Column:
 
 def plan_mix(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source",
-    shards: int = 16, seed: int = 7, block_words: int = BLOCK_WORDS,
+    shards: int | None = None, seed: int = 7, block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """(row, size, source_size, target, places): every document and where the mix puts its copies.
 
     ``row`` holds the document's own columns, so that none can clash. ``places`` lists a
     (shard, order) for each copy taken, at most three; it is empty for a document left out. A
-    source's taken words miss its target by less than one document. NULL is a source of its
+    source's taken words miss its target by less than one document. ``shards``, a power of two, follows
+    from the number of words unless given. NULL is a source of its
     own; a NULL text has no words. Rows equal in id and text are taken together. The same rows
     give the same mix, however they are stored.
     """
@@ -110,6 +112,8 @@ def plan_mix(
         _unit(seed, docs[doc_id], F.xxhash64(docs[text])).alias("u"),
     )
     sizes = materialize(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
+    if shards is None:
+        shards = 1 << (int(sizes.agg(F.sum("source_size")).first()[0] or 0) // SHARD_WORDS).bit_length()
     targets = source_targets(sizes).withColumns(
         {
             "source_no": F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")),
@@ -174,13 +178,13 @@ def plan_mix(
     return blocked.join(drawn, key, "left").select("row", "size", "source_size", "target", places.alias("places"))
 
 
-def mix(docs: DataFrame, shards: int = 16, **options) -> DataFrame:
+def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: ``docs``' columns, repeated documents as often as taken, shard by shard.
 
     Each output partition holds whole shards, each in its own random order.
     """
-    placed = plan_mix(docs, shards=shards, **options).select("row", F.explode("places").alias("place"))
-    dealt = placed.repartition(shards, "place.shard").sortWithinPartitions("place.shard", "place.order")
+    placed = plan_mix(docs, **options).select("row", F.explode("places").alias("place"))
+    dealt = placed.repartition("place.shard").sortWithinPartitions("place.shard", "place.order")
     return dealt.select("row.*")
 
 

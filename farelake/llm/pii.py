@@ -17,12 +17,12 @@ MALE_TITLES = r"Mr|Herr|Monsieur|Señor|Господин|г-н"
 FEMALE_TITLES = r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа|г-жа"
 NAME = r"\p{Lu}\p{Ll}+"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-# Look-behinds let each pattern start only at the edge of a run, so long runs are read once.
+# Grouped card numbers come before phone numbers, which they could pass for. Look-behinds let each pattern start only at the edge of a run, so long runs are read once.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "address": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{4}(?!\d|[ .-]\d)",
     "number": r"(?<!\d)(?:\d{13,19}|(?:\d{4} ){3}\d{4}|(?:\d{4}-){3}\d{4}|\d{3}-\d{2}-\d{4})(?!\d)",
+    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{4}(?!\d|[.-]\d)",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}[A-Z0-9]{11,30}(?![\p{L}\p{N}])",
     "person": rf"(?=[FHMSГг])(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {NAME}(?: {NAME})?",
 }
