@@ -149,6 +149,11 @@ class StreamingEncoder(dict):
             self[chunk] = packed
         return packed
 
+    def forget(self) -> None:
+        """Drops the remembered chunks and words."""
+        self.clear()
+        self.known.clear()
+
     def encode(self, text: bytes) -> bytes:
         """The packed ids of ``text``. No token spans white space, so each chunk is encoded alone."""
         return b"".join(map(self.__getitem__, text.split()))
@@ -202,6 +207,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
                 ids = [encoder.encode(t or b"") for t in part["text"].to_pylist()]
                 coded = [pa.array(ids, pa.binary()), pa.array(map(decoder.decode, ids), pa.string())]
                 yield pa.RecordBatch.from_arrays([part["row"], *coded], names=["row", "token_ids", "decoded"])
+            pa.default_memory_pool().release_unused()
+        # The worker lives on for other tasks, which need the memory more than these words.
+        encoder.forget()
 
     new = ("token_ids", "n_tokens", "decoded")
     others = [c for c in docs.columns if c != text and c.lower() not in new]
