@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import materialize
@@ -11,6 +11,14 @@ from farelake.operators.joins import materialize
 ROW_OVERHEAD = 16
 
 
+def shard_at(middle: Column, all_bytes: Column, shards: int) -> Column:
+    """The shard, from 0, in whose equal share of ``all_bytes`` the byte ``middle`` / 2 falls.
+
+    Whole numbers are divided, since a decimal quotient near the end can round up to ``shards``.
+    """
+    return F.call_function("div", middle.cast("decimal(38,0)") * shards, 2 * all_bytes).cast("int")
+
+
 def balanced_shards(docs: DataFrame, shards: int, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot): documents in id order, cut at equal byte targets.
 
@@ -51,7 +59,7 @@ def balanced_shards(docs: DataFrame, shards: int, text: str = "text", doc_id: st
     placed = materialize(
         numbered.select(
             "doc_id", "size", "text_crc32",
-            F.floor(middle.cast("decimal(38,0)") * shards / (2 * F.col("all_bytes"))).cast("int").alias("shard"),
+            shard_at(middle, F.col("all_bytes"), shards).alias("shard"),
             (F.col("docs_before") + F.col("n") - 1).alias("position"),
         )
     )

@@ -66,6 +66,13 @@ def test_shards_are_contiguous_and_balanced(odd_docs, no_docs):
     assert sharding.balanced_shards(no_docs, 3).count() == 0
 
 
+def test_last_document_of_a_large_corpus_is_in_the_last_shard(spark):
+    # An invented total of 30 GB whose last document has 740 bytes.
+    total = 30 * 10**9
+    row = spark.range(1).select(sharding.shard_at(F.lit(2 * total - 740), F.lit(total), 40).alias("last"), sharding.shard_at(F.lit(740), F.lit(total), 40).alias("first"))
+    assert tuple(row.first()) == (39, 0)
+
+
 def test_mix_reaches_its_targets(spark, odd_docs, no_docs):
     docs = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.least(F.col("id") % 7, F.lit(3))).alias("source"),
