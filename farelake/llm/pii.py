@@ -17,12 +17,27 @@ MALE_TITLES = r"Mr|Herr|Monsieur|Señor|Господин|г-н"
 FEMALE_TITLES = r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа|г-жа"
 NAME = r"\p{Lu}\p{Ll}+"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+# Phone numbers: international ones in any grouping, then the national groupings.
+PHONES = [
+    r"\+(?:[ .()/\u00a0\u202f-]{0,3}\d){8,15}",
+    # United States: (212) 555 0100
+    r"(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{4}",
+    # France: 01 99 00 12 34
+    r"0[1-9](?:(?:[ \u00a0\u202f]\d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",
+    # Spain: 612 345 678, 612 34 56 78, 91 234 56 78
+    r"[6-9]\d\d(?: \d{3} \d{3}|-\d{3}-\d{3}| \d\d \d\d \d\d|\d{6})",
+    r"[89]\d \d{3} \d\d \d\d",
+    # Germany: 030 1234567, (030) 123 45 67, 0171/1234567
+    r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?[/-] ?| ))(?:\d{2,4}(?: \d{2,4}){1,3}|\d{4,8}(?:-\d{1,4})?)",
+    # France and Germany without groups
+    r"0[1-9]\d{8,9}",
+]
 # Grouped card numbers come before phone numbers, which they could pass for. Look-behinds let each pattern start only at the edge of a run, so long runs are read once.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "address": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)",
     "number": r"(?<!\d)(?:\d{13,19}|(?:\d{4} ){3}\d{4}|(?:\d{4}-){3}\d{4}|\d{3}-\d{2}-\d{4})(?!\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{4}(?!\d|[.-]\d)",
+    "phone": rf"(?<![\d+])(?:{'|'.join(f'{p}(?!\\d|[.-]\\d)' for p in PHONES)})",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}[A-Z0-9]{11,30}(?![\p{L}\p{N}])",
     "person": rf"(?=[FHMSГг])(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {NAME}(?: {NAME})?",
 }
@@ -43,6 +58,11 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
+def _subscriber(phone: Column) -> Column:
+    """The digits of ``phone`` without its country code, if that is one of the corpus's countries, and leading zeros."""
+    return F.regexp_replace(_digits(F.regexp_replace(phone, r"^\+(?:1|33|34|49)", "")), "^0+(?=.)", "")
+
+
 def _entities(found: Column) -> Column:
     """The entities named by one match as kind:value strings.
 
@@ -55,7 +75,7 @@ def _entities(found: Column) -> Column:
     person = F.transform(words, lambda w, i: F.concat(F.when(i < F.size(words) - 1, given).otherwise(F.lit("family:")), w))
     value = (
         F.when(kind.isin("email", "address"), F.lower(found))
-        .when(kind == "phone", F.right(_digits(found), F.lit(10)))
+        .when(kind == "phone", _subscriber(found))
         .when(kind == "number", _digits(found))
         .otherwise(found)
     )

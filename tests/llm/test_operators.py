@@ -172,3 +172,23 @@ def test_surrogates_keep_kind_and_identity(spark, odd_docs, no_docs):
     assert pii.replace_personal_data(odd_docs, "k").count() == len(ODD) and pii.replace_personal_data(no_docs, "k").count() == 0
     many = spark.range(3000).select(F.concat(F.lit("male:N"), F.col("id")).alias("entity"))
     assert pii.surrogates(many, "k").select("surrogate").distinct().count() == 3000
+
+
+def test_phone_numbers_of_every_grouping_are_replaced(spark):
+    # Invented phone numbers.
+    phones = [
+        "+15551234567", "+1 (068) 555-2748", "+49 30 1234567", "+49 (0)30 123 45 67", "+33 6 12 34 56 78", "+34 612 345 678", "+442079460958",
+        "06 12 34 56 78", "06.12.34.56.78", "0612345678", "612 345 678", "612 34 56 78", "612345678", "91 234 56 78",
+        "030 1234567", "(030) 123 45 67", "0171/1234567", "0171-1234567", "(212) 555-0100", "212-555-0100", "212.555.0100",
+    ]
+    others = ["on 2026-05-03 at 10:30", "on 03.05.2026 10:30", "in 1914-1918", "costs 1,250,000.00", "version 3.14.15"]
+    docs = spark.createDataFrame(list(enumerate([f"Call {p}, please." for p in phones] + others)), "doc_id long, text string")
+    clean = [r.clean for r in pii.replace_personal_data(docs, "k").orderBy("row.doc_id").collect()]
+    shape = lambda text: "".join("0" if c.isdigit() else c for c in text)
+    for phone, text in zip(phones, clean):
+        assert phone not in text and shape(text) == shape(f"Call {phone}, please."), (phone, text)
+        assert sum(a != b for a, b in zip(text, f"Call {phone}, please.")) >= 4, (phone, text)
+    assert clean[len(phones) :] == others
+    # One number with and without its country code keeps one surrogate.
+    digits = dict(zip(phones, ("".join(filter(str.isdigit, t)) for t in clean)))
+    assert digits["+33 6 12 34 56 78"][-9:] == digits["06 12 34 56 78"][-9:] and digits["+49 30 1234567"][-9:] == digits["030 1234567"][-9:]
