@@ -15,7 +15,8 @@ from farelake.operators.joins import materialize
 
 MALE_TITLES = r"Mr|Herr|Monsieur|Señor|Господин|г-н"
 FEMALE_TITLES = r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа|г-жа"
-NAME = r"\p{Lu}\p{Ll}+"
+# Names such as McDonald, O'Brien and Smith-Jones; a possessive 's stays outside.
+NAME = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+(?:['’-]\p{Lu}[\p{L}\p{M}]*)*"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 # Phone numbers: international ones in any grouping, then the national groupings.
 PHONES = [
@@ -39,7 +40,7 @@ PATTERNS = {
     "number": r"(?<!\d)(?:\d{13,19}|(?:\d{4} ){3}\d{4}|(?:\d{4}-){3}\d{4}|\d{3}-\d{2}-\d{4})(?!\d)",
     "phone": rf"(?<![\d+])(?:{'|'.join(f'{p}(?!\\d|[.-]\\d)' for p in PHONES)})",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}[A-Z0-9]{11,30}(?![\p{L}\p{N}])",
-    "person": rf"(?=[FHMSГг])(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {NAME}(?: {NAME})?",
+    "person": rf"(?=[FHMSГг])(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {NAME}(?: (?!(?:{MALE_TITLES}|{FEMALE_TITLES})\b){NAME})?",
 }
 ANY = "|".join(PATTERNS.values())
 # Every other kind has one of these; texts without them need no search for the costly patterns.
@@ -66,8 +67,8 @@ def _subscriber(phone: Column) -> Column:
 def _entities(found: Column) -> Column:
     """The entities named by one match as kind:value strings.
 
-    A person's given name and family name are entities of their own, so both are recognised
-    when they occur alone. Spelling variants of an address or a number are the same entity.
+    A person's given name and family name are entities of their own, so that each keeps its
+    surrogate where it occurs alone. Spelling variants of an address or a number are the same entity.
     """
     kind = _kind(found)
     words = F.split(F.regexp_replace(found, rf"^(?:{MALE_TITLES}|{FEMALE_TITLES})\.? ", ""), " ")
@@ -166,13 +167,24 @@ def _filled(found: Column, digits: Column) -> Column:
     )
 
 
+def _with_known_names(names: Column) -> Column:
+    """The pattern of all personal data in a text, with the names among the entities ``names`` on their own."""
+    people = F.filter(F.map_keys(names), lambda e: e.rlike("^(?:male|female|family):"))
+    # In descending order a name comes before those that it begins with.
+    known = F.sort_array(F.array_distinct(F.transform(people, lambda e: F.substring_index(e, ":", -1))), asc=False)
+    alone = F.concat(F.lit(rf"{ANY}|(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}\p{{N}}])(?:"), F.array_join(known, "|"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+    return F.when(F.size(known) > 0, alone).otherwise(F.lit(ANY))
+
+
 def _replacement(found: Column, names: Column) -> Column:
     kind = _kind(found)
+    alone = F.coalesce(*[names[F.concat(F.lit(f"{part}:"), found)] for part in ("family", "male", "female")])
     parts = F.transform(_entities(found), lambda e: names[e])
     title = F.regexp_extract(found, rf"^(?:{MALE_TITLES}|{FEMALE_TITLES})\.? ", 0)
     plain = F.array_join(parts, " ")
     return (
-        F.when(kind == "person", F.concat(title, plain))
+        F.when(found.rlike(f"^{NAME}$"), alone)
+        .when(kind == "person", F.concat(title, plain))
         .when(kind == "email", F.when(found == F.upper(found), F.upper(plain)).otherwise(plain))
         .when(kind == "address", plain)
         .otherwise(_filled(found, plain))
@@ -183,7 +195,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     """(row, clean, entities): each row of ``docs``, its text with surrogates, and their number.
 
     Found are e-mail and network addresses, phone, card, social-security and bank-account
-    numbers, and names after a title. Texts without any, NULL and empty ones stay as they are
+    numbers, and names after a title, which are then also found alone in the same text. Texts without any, NULL and empty ones stay as they are
     and never leave their task. Of the others, the distinct entities are exchanged to choose
     surrogates; a text that occurs often looks up its surrogates once.
     """
@@ -199,10 +211,12 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     names = small_or_shuffled(
         mentions.join(chosen, "entity").groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("names"))
     )
-    between = F.split("text", ANY, -1)
-    replaced = F.concat(F.transform(matches, lambda m: _replacement(m, F.col("names"))), F.array(F.lit("")))
+    every = F.regexp_extract_all("text", "pattern", F.lit(0))
+    between = F.split("text", F.col("pattern"), -1)
+    replaced = F.concat(F.transform(every, lambda m: _replacement(m, F.col("names"))), F.array(F.lit("")))
     clean = F.array_join(F.zip_with(between, replaced, lambda a, b: F.concat(a, b)), "")
-    changed = found.join(names, "text_key").select("row", clean.alias("clean"), F.size(matches).alias("entities"))
+    known = found.join(names, "text_key").withColumn("pattern", _with_known_names(F.col("names")))
+    changed = known.select("row", clean.alias("clean"), F.size(every).alias("entities"))
     return rows.where(~hit).select("row", F.col("text").alias("clean"), F.lit(0).alias("entities")).unionByName(changed)
 
 

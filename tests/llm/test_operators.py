@@ -192,3 +192,19 @@ def test_phone_numbers_of_every_grouping_are_replaced(spark):
     # One number with and without its country code keeps one surrogate.
     digits = dict(zip(phones, ("".join(filter(str.isdigit, t)) for t in clean)))
     assert digits["+33 6 12 34 56 78"][-9:] == digits["06 12 34 56 78"][-9:] and digits["+49 30 1234567"][-9:] == digits["030 1234567"][-9:]
+
+
+def test_names_found_after_a_title_are_replaced_alone_too(spark):
+    # Invented people.
+    texts = [
+        "Mr. John Smith called. Smith said that John's Smithsonian visit was off.", "Mr. McDonald and Mrs. Smith-Jones met Mr. O'Brien. McDonald left O'Brien's house.",
+        "Smith is no name here.", "Herr Weber Frau Müller",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    a, b, c, d = (r.clean for r in pii.replace_personal_data(docs, "k").orderBy("row.doc_id").collect())
+    given, family = a.split()[1], a.split()[2]
+    assert a == f"Mr. {given} {family} called. {family} said that {given}'s Smithsonian visit was off." and {given, family}.isdisjoint({"John", "Smith"})
+    words = b.split()
+    assert b == f"Mr. {words[1]} and Mrs. {words[4]} met Mr. {words[7]} {words[8]} left {words[7][:-1]}'s house." and words[8] == words[1]
+    assert not any(x in b for x in ("Mc", "Donald", "Smith", "Jones", "Brien"))
+    assert c == texts[2] and d.split()[::2] == ["Herr", "Frau"] and "Weber" not in d and "Müller" not in d
