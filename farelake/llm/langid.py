@@ -94,14 +94,17 @@ class LanguageFilter:
 
 
 def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageFilter:
-    """A filter learned from about ``sample_docs`` texts of each language; rows without a label don't count."""
-    rows = labelled.select(labelled[text].alias("text"), labelled[lang].alias("lang"), F.xxhash64(*[labelled[c] for c in labelled.columns]).alias("n"))
+    """A filter learned from about ``sample_docs`` distinct texts of each language.
+
+    Copies count once, so that no text outweighs the others. Rows without a label don't count.
+    """
+    rows = labelled.select(labelled[text].alias("text"), labelled[lang].alias("lang"), F.xxhash64(labelled[text], labelled[lang]).alias("n"))
     rows = rows.where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["texts"] for r in rows.groupBy("lang").agg(F.count_distinct("n").alias("texts")).collect()}
     if not sizes:
         return LanguageFilter({})
     step = F.create_map(*[x for k, n in sizes.items() for x in (F.lit(k), F.lit(max(1, n // sample_docs)))])
-    sample = rows.where(F.pmod("n", step[F.col("lang")]) == 0).select("text", "lang")
+    sample = rows.where(F.pmod("n", step[F.col("lang")]) == 0).select("text", "lang").distinct()
 
     def presence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -136,6 +136,17 @@ def test_languages_of_held_out_documents(spark, sf001, no_docs):
     assert model.predict("text") == model.predict(None) == ("und", 0.0)
 
 
+def test_copies_do_not_outweigh_a_language(spark):
+    # Invented: 30 English texts, and one more that is copied 3,000 times.
+    words = "the quick brown fox jumps over lazy dogs while seven wizards brew strong coffee".split()
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(words, k=20)) for _ in range(30)]
+    for copied in ("zzz yyy", "xxx qqq", "vvv kkk", "jjj www"):
+        docs = spark.createDataFrame([(t, "en") for t in texts + [copied] * 3000] + [("el perro come pan", "es")], "text string, lang string")
+        model = langid.learn(docs, sample_docs=10)
+        assert all(model.predict(t)[0] == "en" and model.predict(t)[1] > 0.5 for t in texts)
+
+
 def test_nearest_neighbours_find_nine_in_ten(spark):
     rng = np.random.default_rng(3)
     vectors = np.vstack([rng.normal(size=(3000, 8)), np.ones((40, 8))])
