@@ -3,7 +3,8 @@
 A bounded sample is halved again and again into equal clusters; each cluster's centroid heads a
 posting list. A vector near a border joins several lists. A query finds its nearest centroids
 by walking a small in-memory graph of them, keeps the lists whose centroid is not much farther
-than the nearest, and compares itself exactly with the vectors on those lists.
+than the nearest, and compares itself exactly with the vectors on those lists. How far it looks
+follows from the recall that some of the queries reach, measured against all vectors.
 """
 
 from __future__ import annotations
@@ -28,12 +29,15 @@ BLOCK = 512
 # A vector joins every list, up to MAX_COPIES, at most this much farther than its nearest.
 BORDER_RATIO = 1.03
 MAX_COPIES = 4
-# Links of a centroid, and the candidates that a search of their graph keeps.
+# Links of a centroid, and the fewest candidates that a search of their graph keeps.
 LINKS = 24
-BEAM = 64
-# A query reads its LEAST_LISTS nearest lists and others at most this much farther than the nearest.
-PRUNE_RATIO = 1.15
+LEAST_BEAM = 64
+# A query reads its LEAST_LISTS nearest lists at least.
 LEAST_LISTS = 8
+# Share of the true neighbours that the lists read must hold, measured on so many queries. The
+# margin above 0.9 allows for the error of that sample.
+RECALL = 0.95
+TRIAL_QUERIES = 256
 
 
 def balanced_centroids(sample: np.ndarray, lists: int, seed: int = 0) -> np.ndarray:
@@ -79,8 +83,15 @@ class CentroidGraph:
         distant = np.random.default_rng(1).integers(n, size=(n, 4))
         self.links = np.hstack([np.vstack(rows), distant])
 
-    def search(self, query: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-        """The centroids nearest to ``query`` that a walk finds, and their distances, nearest first."""
+    def search(self, query: np.ndarray, beam: int = LEAST_BEAM) -> tuple[np.ndarray, np.ndarray]:
+        """The ``beam`` centroids nearest to ``query`` that a walk finds, and their distances, nearest first.
+
+        Where the walk would visit much of the graph anyway, looking at every centroid is faster.
+        """
+        if 8 * beam >= len(self.centroids):
+            near = np.linalg.norm(self.centroids - query, axis=1)
+            order = np.argsort(near, kind="stable")[:beam]
+            return order, near[order]
         found = np.unique(np.linspace(0, len(self.centroids) - 1, 8).astype(int))
         near = np.linalg.norm(self.centroids[found] - query, axis=1)
         expanded: set[int] = set()
@@ -96,6 +107,62 @@ class CentroidGraph:
             near = np.concatenate([near, np.linalg.norm(self.centroids[new] - query, axis=1)])
 
 
+def lists_of(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the list of every copy of ``vectors`` in the posting lists."""
+    near = np.sqrt(distances(vectors, centroids))
+    best = np.argsort(near, axis=1, kind="stable")[:, :MAX_COPIES]
+    reach = np.take_along_axis(near, best, 1)
+    row, copy = np.nonzero(reach <= BORDER_RATIO * reach[:, :1])
+    return row, best[row, copy]
+
+
+def true_neighbours(entries: DataFrame, queries: np.ndarray, k: int) -> list[np.ndarray]:
+    """The up to ``k`` vectors of ``entries`` nearest to each of ``queries`` and unequal to it, by brute force."""
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [(np.empty(0), np.empty((0, queries.shape[1])))] * len(queries)
+        for batch in batches:
+            vectors = _matrix(batch["vector"])
+            for start in range(0, len(vectors), 4096):
+                part = vectors[start : start + 4096]
+                for i, score in enumerate(distances(queries, part)):
+                    rows = np.argpartition(score, k)[: k + 1] if len(score) > k + 1 else np.arange(len(score))
+                    score, near = np.append(best[i][0], score[rows]), np.vstack([best[i][1], part[rows]])
+                    order = np.argsort(score, kind="stable")[: k + 1]
+                    best[i] = score[order], near[order]
+        for i, (score, near) in enumerate(best):
+            yield pa.RecordBatch.from_arrays([pa.array([i] * len(score), pa.int32()), pa.array(score), pa.array(list(near), pa.list_(pa.float64()))], names=["query", "score", "vector"])
+
+    place = F.row_number().over(Window.partitionBy("query").orderBy("score"))
+    found = entries.select("vector").mapInArrow(nearest, "query int, score double, vector array<double>")
+    found = found.withColumn("place", place).where(F.col("place") <= k + 1).orderBy("query", "place").toArrow()
+    owner, vectors = found["query"].to_numpy(), _matrix(found["vector"].combine_chunks())
+    return [near[(near != query).any(axis=1)][:k] for i, query in enumerate(queries) for near in [vectors[owner == i]]]
+
+
+def search_width(graph: CentroidGraph, queries: np.ndarray, neighbours: list[np.ndarray], recall: float = RECALL) -> tuple[int, float]:
+    """The beam and the pruning ratio with which ``queries`` find the share ``recall`` of their true ``neighbours``.
+
+    Lists whose centroid is farther than the ratio times the nearest one's distance aren't read.
+    """
+    homes = [lists_of(near, graph.centroids) for near in neighbours]
+    beam = LEAST_BEAM
+    while True:
+        needed = [np.empty(0)]
+        for query, near, (row, home) in zip(queries, neighbours, homes):
+            found, reach = graph.search(query, beam)
+            ratio = np.full(len(graph.centroids), np.inf)
+            ratio[found] = reach / (reach[0] or 1.0)
+            least = np.full(len(near), np.inf)
+            np.minimum.at(least, row, ratio[home])
+            needed.append(least)
+        ratios = np.sort(np.concatenate(needed))
+        widest = ratios[int(np.ceil(recall * len(ratios))) - 1] if len(ratios) else 1.0
+        if np.isfinite(widest) or beam >= len(graph.centroids):
+            return beam, float(widest) * (1 + 1e-9)
+        beam *= 2
+
+
 def valid_vectors(table: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """(vec_id, vector) of the rows that can take part: finite, not all zero, and of the usual length."""
     rows = table.select(table[vec_id].alias("vec_id"), table[vector].cast("array<double>").alias("vector"))
@@ -130,21 +197,22 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, vec_id
     if not len(sample):
         return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     graph = CentroidGraph(balanced_centroids(_matrix(sample), min(lists, 1 << len(sample).bit_length() - 1)))
+    asked = materialize(asked)
+    trial = asked.select("vector").orderBy(F.xxhash64("vector")).limit(TRIAL_QUERIES).toArrow()["vector"].combine_chunks()
+    trial = _matrix(trial) if len(trial) else np.empty((0, graph.centroids.shape[1]))
+    beam, ratio = search_width(graph, trial, true_neighbours(entries, trial, k) if len(trial) else [])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = np.sqrt(distances(_matrix(batch["vector"]), graph.centroids))
-            best = np.argsort(near, axis=1, kind="stable")[:, :MAX_COPIES]
-            reach = np.take_along_axis(near, best, 1)
-            row, copy = np.nonzero(reach <= BORDER_RATIO * reach[:, :1])
-            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(best[row, copy], pa.int32())], names=["vector", "ids", "list"])
+            row, lists = lists_of(_matrix(batch["vector"]), graph.centroids)
+            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(lists, pa.int32())], names=["vector", "ids", "list"])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, lists = [], []
             for i, query in enumerate(_matrix(batch["vector"])):
-                found, near = graph.search(query)
-                keep = found[(near <= PRUNE_RATIO * near[0]) | (np.arange(len(near)) < LEAST_LISTS)]
+                found, near = graph.search(query, beam)
+                keep = found[(near <= ratio * (near[0] or 1.0)) | (np.arange(len(near)) < LEAST_LISTS)]
                 row += [i] * len(keep)
                 lists += keep.tolist()
             yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row, pa.int64())).columns, pa.array(lists, pa.int32())], names=["vector", "asking", "list"])
@@ -178,7 +246,6 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, vec_id
 
     vectors = T.ArrayType(T.DoubleType())
     of = lambda ids: T.StructType([T.StructField("vector", vectors), T.StructField(ids, T.ArrayType(T.LongType())), T.StructField("list", T.IntegerType())])
-    asked = materialize(asked)
     # Queries with equal vectors are searched once, under the smallest of their ids.
     routed = asked.mapInArrow(route, of("asking")).select("list", "vector", F.array_min("asking").alias("query"))
     posted = blocks(entries.mapInArrow(post, of("ids")), "posted", "vector", "ids")

@@ -163,6 +163,23 @@ def test_nearest_neighbours_find_nine_in_ten(spark):
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 3000] == list(range(3001, 3011))
 
 
+def test_search_widens_until_the_lists_hold_nine_in_ten():
+    # Vectors without clusters, for which 64 of 512 lists are far too few.
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(30_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    graph = ann.CentroidGraph(ann.balanced_centroids(vectors[:20_000], 512))
+    near = lambda queries: [vectors[np.argsort(row)[1:11]] for row in ann.distances(queries, vectors)]
+    beam, ratio = ann.search_width(graph, vectors[:200], near(vectors[:200]))
+    assert beam > 64
+    hits = 0
+    for query, best in zip(vectors[2000:2100], near(vectors[2000:2100])):
+        found, reach = graph.search(query, beam)
+        row, home = ann.lists_of(best, graph.centroids)
+        hits += len(set(row[np.isin(home, found[reach <= ratio * reach[0]])]))
+    assert hits >= 0.9 * 1000
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Invented chat turns: 2 continues 1, 3 equals 2, 4 differs in its first turn.
     chats = {1: ["hi", "yes"], 2: ["hi", "yes", "<|end|>"], 3: ["hi", "yes", "<|end|>"], 4: ["ho", "yes"]}
