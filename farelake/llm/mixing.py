@@ -26,6 +26,8 @@ MAX_REPEATS = 3
 # Words of a block, on average, and of an output shard, at most about.
 BLOCK_WORDS = 200_000
 SHARD_WORDS = 4_000_000
+# A document with more than this share of a block's words is a block of its own.
+LONG_SHARE = 1 / 8
 
 
 @F.pandas_udf(T.LongType())
@@ -92,6 +94,43 @@ def _unit(seed: int, *columns: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
 
 
+def choose_long(sizes: np.ndarray, wanted: float, short_words: float, rng: np.random.Generator) -> np.ndarray:
+    """Which long documents a source's last pass takes, so that the short ones can fill the rest of ``wanted``.
+
+    Each is taken about as likely as a short one; more only if the short ones don't suffice.
+    """
+    taken, words = np.zeros(len(sizes), bool), 0.0
+    share = wanted * sizes.sum() / (sizes.sum() + short_words)
+    for i, (size, luck) in enumerate(zip(sizes, rng.random(len(sizes)))):
+        if words + luck * size < share and words + size <= wanted:
+            taken[i], words = True, words + size
+    for i in np.flatnonzero(~taken):
+        if words + short_words < wanted and words + sizes[i] <= wanted:
+            taken[i], words = True, words + sizes[i]
+    if words + short_words < wanted and not taken.all():
+        least = min(np.flatnonzero(~taken), key=lambda i: sizes[i])
+        taken[least] = words + sizes[least] - wanted < wanted - words - short_words
+    return taken
+
+
+def fill_gap(sizes: np.ndarray, wanted: float) -> tuple[int, list[int]]:
+    """How many leading documents fit into ``wanted`` words, and which later ones fill what they leave."""
+    through = np.cumsum(sizes)
+    lead = int(np.searchsorted(through, wanted, side="right"))
+    gap = wanted - (through[lead - 1] if lead else 0)
+    more, left = [], []
+    for i in lead + np.argsort(-sizes[lead:], kind="stable"):
+        if 0 < sizes[i] <= gap:
+            more.append(int(i))
+            gap -= sizes[i]
+        elif sizes[i]:
+            left.append(int(i))
+    # One that overshoots is better if it misses by less.
+    if left and sizes[left[-1]] < 2 * gap:
+        more.append(left[-1])
+    return lead, more
+
+
 def plan_mix(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source",
     shards: int | None = None, seed: int = 7, block_words: int = BLOCK_WORDS,
@@ -100,7 +139,7 @@ def plan_mix(
 
     ``row`` holds the document's own columns, so that none can clash. ``places`` lists a
     (shard, order) for each copy taken, at most three; it is empty for a document left out. A
-    source's taken words miss its target by less than one document. ``shards``, a power of two, follows
+    source's taken words miss its target by less than one document, and a long one that doesn't fit is passed over. ``shards``, a power of two, follows
     from the number of words unless given. NULL is a source of its
     own; a NULL text has no words. Rows equal in id and text are taken together. The same rows
     give the same mix, however they are stored.
@@ -122,39 +161,64 @@ def plan_mix(
     )
     targets = small_or_shuffled(targets)
     joined = rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    blocked = joined.withColumn("block", F.floor(F.col("u") * F.greatest("cuts", F.lit(1))))
+    blocked = joined.withColumn(
+        "block",
+        F.when(F.col("size") > block_words * LONG_SHARE, -1 - (F.col("u") * float(1 << 53)).cast("long"))
+        .otherwise(F.floor(F.col("u") * F.greatest("cuts", F.lit(1)))),
+    )
 
-    # Where each source's last pass stops: first the block, then the document within it.
+    # What each source's last pass takes: first long documents, then blocks, then single documents.
     key = ["source_no", "block"]
     blocks = materialize(blocked.groupBy("source_no", "block", "source_size", "target").agg(F.sum("size").alias("words")))
-    earlier = Window.partitionBy("source_no").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)
-    blocks = blocks.withColumn("passes", passes).withColumn(
-        "wanted", F.col("target") - F.col("passes") * F.col("source_size") - F.coalesce(F.sum("words").over(earlier), F.lit(0))
+    short = F.sum(F.when(F.col("block") >= 0, F.col("words")).otherwise(0)).over(Window.partitionBy("source_no"))
+    blocks = blocks.withColumns({"passes": passes, "short_words": short})
+    blocks = blocks.withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
+
+    def long_ones(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("block", ignore_index=True)
+        rng = np.random.default_rng([seed, int(rows["source_no"][0])])
+        taken = choose_long(rows["words"].to_numpy(float), float(rows["rest"][0]), float(rows["short_words"][0]), rng)
+        return rows[["source_no", "block"]].assign(taken=taken)
+
+    chosen = blocks.where("block < 0").groupBy("source_no").applyInPandas(long_ones, "source_no int, block long, taken boolean")
+    used = F.when(F.coalesce("taken", F.lit(True)), F.col("words")).otherwise(0)
+    # Long documents come first, as their blocks are negative.
+    ordered = Window.partitionBy("source_no").orderBy("block")
+    blocks = blocks.join(chosen, key, "left").withColumn("used", used).withColumns(
+        {
+            "wanted": F.col("rest") - F.coalesce(F.sum("used").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "previous": F.coalesce(F.lag("used").over(ordered), F.lit(0)),
+        }
     )
-    edge = materialize(blocks.where((F.col("wanted") > 0) & (F.col("wanted") < F.col("words"))).select("source_no", "block", "wanted"))
-    # The last pass takes documents as long as they fit, then the one that best fills the gap.
-    running = Window.partitionBy("source_no", "block").orderBy("u").rowsBetween(Window.unboundedPreceding, 0)
-    fits = F.col("through") <= F.col("wanted")
+    blocks = materialize(blocks)
+    # The block that doesn't fit, and the next one for more documents to choose from.
+    edge = blocks.where("block >= 0 AND wanted < words AND wanted + previous > 0").select(*key, "wanted")
+
+    def last_ones(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["block", "u"], ignore_index=True)
+        lead, more = fill_gap(rows["size"].to_numpy(float), float(rows["wanted"].max()))
+        cuts = rows[:lead].groupby("block")["u"].max()
+        more = rows.iloc[more].groupby("block")["u"].apply(list)
+        out = [(rows["source_no"][0], b, cuts.get(b, -1.0), more.get(b, [])) for b in rows["block"].unique()]
+        return pd.DataFrame(out, columns=["source_no", "block", "cut", "more"])
+
     ends = (
         blocked.select("source_no", "block", "u", "size")
-        .join(F.broadcast(edge), ["source_no", "block"])
-        .groupBy("source_no", "block", "wanted", "u")
+        .join(F.broadcast(materialize(edge)), key)
+        .groupBy(*key, "wanted", "u")
         .agg(F.sum("size").alias("size"))
-        .withColumn("through", F.sum("size").over(running))
-        .withColumn("gap", F.col("wanted") - F.coalesce(F.max(F.when(fits, F.col("through"))).over(Window.partitionBy(*key)), F.lit(0)))
-        .groupBy("source_no", "block")
-        .agg(
-            F.coalesce(F.max(F.when(fits, F.col("u"))), F.lit(-1.0)).alias("cut"),
-            F.min_by(F.col("u"), F.when(~fits & (F.col("size") < 2 * F.col("gap")), F.abs(F.col("size") - F.col("gap")))).alias("filler"),
-        )
+        .groupBy("source_no")
+        .applyInPandas(last_ones, "source_no int, block long, cut double, more array<double>")
     )
+    whole = F.coalesce("taken", F.col("wanted") >= F.col("words"))
     units = (
         blocks.join(ends, key, "left")
-        .withColumn("cut", F.when(F.col("wanted") >= F.col("words"), 1.0).otherwise(F.coalesce("cut", F.lit(-1.0))))
-        .select(*key, "cut", "filler", F.explode(F.sequence(F.lit(0), F.col("passes").cast("int"))).alias("pass"), "passes")
+        .withColumn("cut", F.when(whole, 1.0).otherwise(F.coalesce("cut", F.lit(-1.0))))
+        .withColumn("more", F.coalesce("more", F.array().cast("array<double>")))
+        .select(*key, "cut", "more", F.explode(F.sequence(F.lit(0), F.col("passes").cast("int"))).alias("pass"), "passes")
         .withColumn("cut", F.when(F.col("pass") < F.col("passes"), 1.0).otherwise(F.col("cut")))
-        .where("cut >= 0 OR filler IS NOT NULL")
+        .where("cut >= 0 OR size(more) > 0")
     )
     permuted = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(seed), "pass", "block"), "pass", "block")
     units = materialize(units.withColumn("n", F.row_number().over(permuted)))
@@ -167,9 +231,9 @@ def plan_mix(
     )
     drawn = units.join(ranges, "source_no").where((F.col("n") > F.col("first")) & (F.col("n") <= F.col("last")))
     drawn = small_or_shuffled(
-        drawn.groupBy("source_no", "block").agg(F.sort_array(F.collect_list(F.struct("pass", "shard", "cut", "filler"))).alias("draws"))
+        drawn.groupBy("source_no", "block").agg(F.sort_array(F.collect_list(F.struct("pass", "shard", "cut", "more"))).alias("draws"))
     )
-    taken = lambda d: (F.col("u") <= d["cut"]) | F.coalesce(F.col("u") == d["filler"], F.lit(False))
+    taken = lambda d: (F.col("u") <= d["cut"]) | F.array_contains(d["more"], F.col("u"))
     order = lambda d: _unit(seed + 1, F.col("u"), d["pass"])
     places = F.transform(
         F.filter(F.coalesce("draws", F.array()), taken),

@@ -90,6 +90,16 @@ def test_mix_reaches_its_targets(spark, odd_docs, no_docs):
     assert mixing.mix(no_docs).count() == 0
 
 
+def test_a_long_document_does_not_keep_short_ones_out(spark):
+    # Invented: 200 short documents and one of 10,000 words, with a target of 0.6 times their words.
+    rows = [(i, "b", "w " * 80) for i in range(200)] + [(200, "b", "w " * 10_000)] + [(300 + i, "a", "w " * 100) for i in range(286)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for seed in (1, 2, 3):
+        plan = mixing.plan_mix(docs, shards=2, seed=seed, block_words=2000).where("row.source = 'b'")
+        taken, target = plan.agg(F.sum(F.size("places") * F.col("size")), F.max("target")).first()
+        assert abs(taken - target) <= 80
+
+
 def test_encoding_equals_the_tokenizers_library(spark, odd_docs, no_docs, tokenizer_file):
     library = Tokenizer.from_file(tokenizer_file)
     encoder = bpe.StreamingEncoder(json.load(open(tokenizer_file, encoding="utf-8")))
