@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -14,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Anything long enough to be a key: letters, digits and the symbols of Base64, URLs and paths.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.\-]{16,}")
+LONG_RUN = re.compile(r"[A-Za-z0-9+/_=.\-]{16,}")
+# A value of any length and symbols, quoted or not, after an assignment or a word for a credential.
+# It is only looked at, so that values within a quoted value are found too.
+NAMED = re.compile(
+    r"""(?:(?<=[\w"'`\])])[ \t]{0,3}(?::=|=>|[:=])"""
+    r"""|(?i:pass(?:word|wd|phrase|code|wort)?|pwd|pin|secret|token|key|credentials?|kennwort|schlüssel|contraseña|clave|mot de passe)(?:[ \t]+(?:is|ist|est|es)\b)?(?=[ \t]))"""
+    r"""[ \t]{0,3}(?=(?:"([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`|["'`]?([^\s"'`:=]\S*)))"""
+)
 WORD = re.compile(r"[^\W\d_]+")
 # Characters around a candidate in which its neighbouring words are looked for.
 CONTEXT = 40
@@ -73,14 +81,34 @@ def features(text: str, start: int, end: int, words: frozenset[str]) -> list[flo
     ]
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """Where the candidates of ``text`` start and end.
+
+    A long run that is a short name with its value, such as ``api_key=...``, gives the value alone.
+    """
+    named = set()
+    for m in NAMED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 4:
+            end = start + len(m[4].rstrip(".,;:\"'`)]}"))
+        if end > start:
+            named.add((start, end))
+    found = sorted(named)
+    for m in LONG_RUN.finditer(text):
+        i = bisect_left(found, (m.start(), 0))
+        if not (i < len(found) and found[i][0] <= m.start() + 16 and found[i][1] <= m.end()):
+            named.add(m.span())
+    return sorted(named)
+
+
 def candidates(rows: DataFrame, words: frozenset[str]) -> DataFrame:
     """(key, start, end, value, features) of every candidate in (key, text); positions count characters."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = [
-                (key, m.start(), m.end(), m[0], features(text, m.start(), m.end(), words))
-                for key, text in zip(batch["key"], batch["text"]) for m in CANDIDATE.finditer(text or "")
+                (key, start, end, text[start:end], features(text, start, end, words))
+                for key, text in zip(batch["key"], batch["text"]) for start, end in spans(text or "")
             ]
             yield pd.DataFrame(out, columns=["key", "start", "end", "value", "features"])
 

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farelake.llm import ann, bpe, chat, dedup, langid, mixing, pii, sharding, simhash
+from farelake.llm import ann, bpe, chat, dedup, langid, mixing, pii, secrets, sharding, simhash
 from farelake.llm.components import component_roots
 
 SCHEMA = "doc_id long, text string, source string, kept string, shard string"
@@ -246,3 +246,20 @@ def test_names_found_after_a_title_are_replaced_alone_too(spark):
     assert b == f"Mr. {words[1]} and Mrs. {words[4]} met Mr. {words[7]} {words[8]} left {words[7][:-1]}'s house." and words[8] == words[1]
     assert not any(x in b for x in ("Mc", "Donald", "Smith", "Jones", "Brien"))
     assert c == texts[2] and d.split()[::2] == ["Herr", "Frau"] and "Weber" not in d and "Müller" not in d
+
+
+def test_short_secrets_after_their_name_are_found(spark):
+    # Invented credentials and look-alikes.
+    rng = random.Random(6)
+    words = "river stone window garden letter market summer bridge".split()
+    secret = lambda: rng.choice(words)[:6] + rng.choice(["", "!", "$"]) + str(rng.randrange(1000, 9999))
+    labelled = [(f"my password: {secret()} ok", True) for _ in range(150)] + [(f'the pwd: "{secret()}" ok', True) for _ in range(150)]
+    labelled += [(f"the {rng.choice(words)}: {rng.choice(words)} ok", False) for _ in range(300)]
+    texts = ["my password: hunter2024 ok", 'the pwd: "S3cure!pass2" ok', "the garden: summer ok", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.find_secrets(docs, spark.createDataFrame(labelled, "text string, is_secret boolean"))
+    assert {(r.doc_id, r.value) for r in found.collect()} == {(0, "hunter2024"), (1, "S3cure!pass2")}
+    values = lambda text: [text[a:b] for a, b in secrets.spans(text)]
+    run = "0123456789abcdef" * 2
+    assert values('pwd: "S3cure!pass"') == ["S3cure!pass"] and values("token hunter2, then") == ["hunter2"]
+    assert values(f"api_key={run}") == values(f'token = "{run}"') == values(f"commit {run}") == [run]
