@@ -7,8 +7,8 @@ window over the table of ranks, so all coordinates of a shingle are one contiguo
 
 Bands of the signature give buckets of candidates. Pairs within a bucket are never all listed.
 First each member is compared with two of its bucket only, which joins most of a large
-group of near copies. Then only members that are still in different components meet, and only if
-their signatures agree well enough. Every link is confirmed on the full shingle sets.
+group of near copies. Then only members that are still in different components are compared, within
+the task that holds their bucket. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -110,22 +110,32 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def likely_pairs(members: pa.Table) -> pa.Table:
-    """(a, b) of one bucket's ``members`` in different components whose signatures mostly agree."""
-    ids, roots = (members[c].to_numpy() for c in ("set_id", "root"))
-    marks = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint8).reshape(len(ids), COORDINATES)
-    found = [np.empty((0, 2), np.int64)]
-    # Each component is compared with those after it, a few members at a time.
-    order = np.argsort(roots, kind="stable")
-    ids, roots, marks = ids[order], roots[order], marks[order]
-    later = np.searchsorted(roots, roots, side="right")
-    for i in range(len(ids)):
-        for start in range(later[i], len(ids), BLOCK):
-            close = (marks[start : start + BLOCK] == marks[i]).mean(axis=1) >= MIN_AGREEMENT
-            other = ids[start : start + BLOCK][close]
-            found.append(np.column_stack([np.full(len(other), ids[i]), other]))
-    pairs = np.concatenate(found)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+def _links_within(percent: int):
+    """Compares the members of one bucket that are in different components, a few at a time."""
+
+    def compare(members: pa.Table) -> pa.Table:
+        roots = members["root"].to_numpy()
+        members, roots = members.take(np.argsort(roots, kind="stable")), np.sort(roots)
+        ids, bucket = members["set_id"].to_numpy(), members["bucket"][0].as_py()
+        marks = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint8).reshape(len(ids), COORDINATES)
+        buckets = np.array(members["buckets"].to_pylist(), np.int64)
+        sets = [found.values.to_numpy() for found in members["shingles"]]
+        links = []
+        # Each component is compared with those after it.
+        later = np.searchsorted(roots, roots, side="right")
+        for i in range(len(ids)):
+            for start in range(later[i], len(ids), BLOCK):
+                others = slice(start, start + BLOCK)
+                alike = (marks[others] == marks[i]).mean(axis=1) >= MIN_AGREEMENT
+                # A pair that shares several buckets is compared in the first of them.
+                first = (buckets[others] == buckets[i]).argmax(axis=1)
+                for j in start + np.flatnonzero(alike & (buckets[i][first] == bucket)):
+                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
+                        links.append((ids[i], ids[j]))
+        return pa.table([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return compare
 
 
 def similar_sets(sketches: DataFrame, full_sets, percent: int) -> DataFrame:
@@ -146,10 +156,10 @@ def similar_sets(sketches: DataFrame, full_sets, percent: int) -> DataFrame:
     placed = shared.select("bucket", "set_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     placed = materialize(placed)
     apart = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-    open_buckets = placed.join(small_or_shuffled(apart), "bucket").join(sketches.select("set_id", "sketch"), "set_id")
-    second = open_buckets.groupBy("bucket").applyInArrow(likely_pairs, "a long, b long").distinct()
-    more = materialize(confirmed(second, sets, percent))
-    return component_roots(links.union(more))
+    known = sets.join(sketches.select("set_id", "sketch", "buckets"), "set_id")
+    open_buckets = placed.join(small_or_shuffled(apart), "bucket").join(known, "set_id")
+    more = open_buckets.groupBy("bucket").applyInArrow(_links_within(percent), "a long, b long")
+    return component_roots(links.union(materialize(more)))
 
 
 def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = 85) -> DataFrame:
