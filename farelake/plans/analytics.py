@@ -239,3 +239,40 @@ def airport_destination_counts(clean: DataFrame) -> DataFrame:
         F.count_distinct("destinationAirport").cast("bigint").alias("distinct_destinations"),
         F.count(F.lit(1)).cast("bigint").alias("itineraries"),
     )
+
+
+# What the index returns, in SQL (DuckDB dialect) over ``cs``, the cleaned rows with a valid search date.
+LIKE_FOR_LIKE_FARE_INDEX_SQL = """
+WITH p AS (
+  SELECT startingAirport AS a, destinationAirport AS b, isNonStop AS n, flightDate - searchDate AS ahead, strftime(searchDate, '%Y-%m') AS m, avg(CAST(totalFare AS DOUBLE)) AS price
+  FROM cs WHERE totalFare > 0 GROUP BY ALL),
+  s AS (SELECT m, lag(m) OVER (ORDER BY m) AS before FROM (SELECT DISTINCT m FROM p)),
+  r AS (SELECT s.m, count(q.price) AS matched, exp(avg(ln(p.price / q.price))) AS ratio
+        FROM s JOIN p USING (m) LEFT JOIN p q ON q.m = s.before AND (q.a, q.b, q.n, q.ahead) = (p.a, p.b, p.n, p.ahead) GROUP BY s.m)
+SELECT m, matched, ratio, 100 * exp(sum(coalesce(ln(ratio), 0)) OVER (ORDER BY m)) FROM r
+"""
+
+
+def like_for_like_fare_index(clean: DataFrame) -> DataFrame:
+    """Monthly fare index over the products that are sold in a month and in the one before it.
+
+    A product is a route, non-stop or not, booked a number of days ahead; its price is the mean
+    fare of a month of searches. The index starts at 100 and moves with the geometric mean of the
+    matched products' price changes, so a changed mix of products leaves it alone.
+    """
+    product = ["startingAirport", "destinationAirport", "isNonStop", "days_ahead"]
+    priced = clean.where("totalFare > 0").withColumns({"days_ahead": F.datediff("flightDate", "searchDate"), "searchMonth": month_of("searchDate")})
+    prices = priced.groupBy(*product, "searchMonth").agg(exact_mean("totalFare").alias("price"))
+    # One row for each calendar month searched.
+    months = prices.select("searchMonth").distinct().withColumn("month_no", F.row_number().over(Window.orderBy("searchMonth")))
+    over_time = Window.partitionBy(*product).orderBy("month_no")
+    matched = F.lag("month_no").over(over_time) == F.col("month_no") - 1
+    change = F.when(matched, F.ln(F.col("price") / F.lag("price").over(over_time)))
+    monthly = prices.join(F.broadcast(months), "searchMonth").withColumn("change", change).groupBy("searchMonth").agg(
+        F.count("change").alias("matched_products"), F.avg("change").alias("change")
+    )
+    so_far = Window.orderBy("searchMonth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.select(
+        "searchMonth", "matched_products", F.exp("change").alias("price_ratio"),
+        (100 * F.exp(F.sum(F.coalesce("change", F.lit(0.0))).over(so_far))).alias("fare_index"),
+    )

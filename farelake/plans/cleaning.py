@@ -26,7 +26,7 @@ from farelake.schemas import RAW_ITINERARY_COLUMNS
 TEXT_COLUMNS = ("id", "legId", "startingAirport", "destinationAirport")
 
 # Raise this with every change of the cleaning rules, so that stored zones are built anew.
-RULES_VERSION = 2
+RULES_VERSION = 3
 
 
 def typed_columns(require_hours_and_minutes: bool = False) -> dict[str, Column]:
@@ -174,14 +174,20 @@ def dedupe_raw_itineraries(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(*cols, "copies")
 
 
-def clean_keeping_search_date(raw: DataFrame) -> DataFrame:
-    """The cleaned rows plus ``searchDate`` typed as a DATE (NULL when it does not parse)."""
-    typed = typed_columns()
-    return project_then_keep(raw, {**typed, "searchDate": iso_date("searchDate")}, all_present(list(typed)))
+def _epoch(text: Column) -> Column:
+    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+
 
+def clean_keeping_times(raw: DataFrame) -> DataFrame:
+    """The cleaned rows with the dates and times that cleaning drops, NULL where they do not parse.
 
-def clean_with_search_date(raw: DataFrame) -> DataFrame:
-    """Cleaned rows whose raw searchDate is also a yyyy-MM-dd date, with ``searchDate`` typed."""
+    ``searchDate`` is a DATE; ``departsAt`` and ``arrivesAt`` are the epoch seconds of the first
+    segment's departure and of the last one's arrival.
+    """
     typed = typed_columns()
-    columns = {**typed, "searchDate": iso_date("searchDate")}
-    return project_then_keep(raw, columns, all_present(list(columns)))
+    times = {
+        "searchDate": iso_date("searchDate"),
+        "departsAt": _epoch(F.substring_index("segmentsDepartureTimeEpochSeconds", "||", 1)),
+        "arrivesAt": _epoch(F.substring_index("segmentsArrivalTimeEpochSeconds", "||", -1)),
+    }
+    return project_then_keep(raw, {**typed, **times}, all_present(list(typed)))

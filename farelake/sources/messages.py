@@ -7,6 +7,8 @@ be replayed through the file source, which is how the jobs run without a broker.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,3 +159,35 @@ def publish_messages(
         lines.write.mode("overwrite").text(path)
     else:
         lines.write.mode("overwrite").format(sink).options(**(options or {})).save(path)
+
+
+@dataclass
+class Topic:
+    """The trip topic: a Kafka topic with its connection ``options``, or a folder of published records."""
+
+    name: str = "flight-segments"
+    path: str | None = None
+    options: dict[str, str] = field(default_factory=dict)
+
+    def publish(self, trips: DataFrame) -> None:
+        """Write each trip as one message. A folder's earlier records are replaced, a topic's stay."""
+        if self.path:
+            publish_messages(trips, "parquet", self.path)
+        else:
+            publish_messages(trips, options={**self.options, "topic": self.name})
+
+    def subscribe(self, spark: SparkSession, stream: bool = True) -> DataFrame:
+        """The topic's records from the first one that it still holds, as a stream or a batch."""
+        if self.path:
+            return read_messages(spark, "parquet", self.path, stream=stream)
+        return read_messages(spark, options={"startingOffsets": "earliest", **self.options, "subscribe": self.name}, stream=stream)
+
+
+def configured_topic(spark: SparkSession) -> Topic | None:
+    """The Kafka topic that the session names, if any.
+
+    ``spark.farelake.topic.servers`` lists the brokers, ``spark.farelake.topic.name`` the topic.
+    """
+    servers = spark.conf.get("spark.farelake.topic.servers", None)
+    name = spark.conf.get("spark.farelake.topic.name", Topic.name)
+    return Topic(name, options={"kafka.bootstrap.servers": servers}) if servers else None
