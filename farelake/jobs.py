@@ -405,7 +405,10 @@ def stream_hub_layover_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_departures_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finalised hourly departure counts, appended to files once their hour is closed."""
     root = job_folder(spark, "hourly_departures")
-    return stream_jobs.hourly_departures_stream(_records(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+    # A topic has few partitions.
+    known = _records(spark, data_dir, stream=False).select("partition").distinct().collect()
+    partitions = sorted(r.partition for r in known)
+    return stream_jobs.hourly_departures_stream(_records(spark, data_dir), partitions, f"{root}/out", f"{root}/checkpoint")
 
 
 def stream_segments_to_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,10 @@ DECODE_CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# A comma that is not inside a double-quoted field.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A double-quoted text, in which quotes are doubled. Possessive, so that its length needs no stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# The first 21 fields of a longer line, with the separator after them.
+_ALL_FIELDS = rf"^(?:(?:{_QUOTED})?+[^,]*+,){{{len(TRIP_FIELDS)}}}"
 
 
 def _file_stream_path(spark: SparkSession, path: str) -> str:
@@ -90,13 +92,16 @@ def message_text(value: Column | str = "value") -> Column:
 
 def split_fields(text: Column) -> Column:
     """The line's 21 fields as text, by position; quoted fields keep their commas."""
-    # Spark's CSV parser fails beyond 20,480 columns; what follows the first 20,000 is surplus.
-    return F.from_csv(F.substring_index(text, ",", 20_000), TRIP_TEXT_DDL, DECODE_CSV_OPTIONS)
+    # Spark's CSV parser fails beyond 20,480 columns, so a long line loses its surplus fields first.
+    wanted = F.nullif(F.regexp_extract(text, _ALL_FIELDS, 0), F.lit(""))
+    line = F.when(F.length(text) > 20_000, F.coalesce(wanted, text)).otherwise(text)
+    return F.from_csv(line, TRIP_TEXT_DDL, DECODE_CSV_OPTIONS)
 
 
 def field_count(text: Column) -> Column:
     """Number of fields in a line, counting only commas outside double quotes."""
-    return F.size(F.split(text, _FIELD_SEPARATOR))
+    unquoted = F.regexp_replace(text, f"(?<![^,]){_QUOTED}", "")
+    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 
 def typed_field(name: str, dtype: T.DataType, raw: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import duration_minutes, flag, iso_date, utc_text
 from farelake.operators.sampling import stratified_sample
 from farelake.plans import analytics
-from farelake.sources.messages import split_fields
+from farelake.sources.messages import field_count, split_fields
 
 
 def fares(spark, rows):
@@ -57,6 +57,21 @@ def test_a_line_with_too_many_fields_is_cut(spark):
     assert line.select(split_fields(F.col("v")).getField("legId").alias("leg")).first().leg == "leg"
 
 
+def test_long_quoted_fields_stay_whole(spark):
+    # Invented lines of 21 fields whose equipment holds many commas or quotes.
+    for part in ("a,", '""'):
+        line = spark.range(1).select(F.concat(F.lit("7,leg" + "," * 13 + '"'), F.repeat(F.lit(part), 25_000), F.lit('",Jet,60' + "," * 4)).alias("v"))
+        fields = split_fields(F.col("v"))
+        got = line.select(F.length(fields["firstSegmentEquipmentDescription"]), fields["secondSegmentEquipmentDescription"], fields["firstSegmentDurationInSeconds"], field_count(F.col("v"))).first()
+        assert tuple(got) == (50_000 if part == "a," else 25_000, "Jet", "60", 21)
+
+
+def test_fields_are_counted_outside_quotes(spark):
+    lines = {"": 1, ",": 2, 'a,"b,c",d': 3, '"a ""b"", c",d': 2, '5" pipe,x,6" hose': 3, '"" ,': 2}
+    df = spark.createDataFrame([(k,) for k in lines], "v string")
+    assert {r.v: r.n for r in df.select("v", field_count(F.col("v")).alias("n")).collect()} == lines
+
+
 def test_sample_does_not_depend_on_partitions(spark):
     df = spark.range(1000).select((F.col("id") % 3).alias("k"), (F.col("id") % 400).alias("v"))
     samples = [sorted(map(tuple, stratified_sample(df.repartition(n), ["k"], 0.1, seed=5).collect())) for n in (1, 7)]
