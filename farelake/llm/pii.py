@@ -7,16 +7,24 @@ the format (digits stay where digits were), the script and, for names, the gende
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.common import small_or_shuffled
 from farelake.operators.joins import materialize
 
-MALE_TITLES = r"Mr|Herr|Monsieur|Señor|Господин|г-н"
-FEMALE_TITLES = r"Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа|г-жа"
+MALE_TITLES = r"Mr|MR|Herr|HERR|Monsieur|Señor|Господин|г-н|Κύριος"
+FEMALE_TITLES = r"Mrs|MRS|Ms|MS|Miss|Frau|FRAU|Madame|Señora|Госпожа|г-жа|Κυρία"
+# These tell no gender.
+OTHER_TITLES = r"Dr|DR|Prof|PROF|Professor"
+TITLES = rf"(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})"
 # Names such as McDonald, O'Brien and Smith-Jones; a possessive 's stays outside.
-NAME = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+(?:['’-]\p{Lu}[\p{L}\p{M}]*)*"
+# Repeated groups are possessive, so that long texts need no stack.
+NAME = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
+# Words before a telephone number that is written without any grouping.
+CALLED = r"(?<=(?:Tel|tel|TEL|Call|call|hone|léfono|óvil|Llame|llame)[.:]{0,2} {0,2})"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 # Phone numbers: international ones in any grouping, then the national groupings.
 PHONES = [
@@ -26,7 +34,8 @@ PHONES = [
     # France: 01 99 00 12 34
     r"0[1-9](?:(?:[ \u00a0\u202f]\d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",
     # Spain: 612 345 678, 612 34 56 78, 91 234 56 78
-    r"[6-9]\d\d(?: \d{3} \d{3}|-\d{3}-\d{3}| \d\d \d\d \d\d|\d{6})",
+    r"[6-9]\d\d(?: \d{3} \d{3}|-\d{3}-\d{3}| \d\d \d\d \d\d)",
+    rf"{CALLED}[6-9]\d{{8}}",
     r"[89]\d \d{3} \d\d \d\d",
     # Germany: 030 1234567, (030) 123 45 67, 0171/1234567
     r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?[/-] ?| ))(?:\d{2,4}(?: \d{2,4}){1,3}|\d{4,8}(?:-\d{1,4})?)",
@@ -35,12 +44,12 @@ PHONES = [
 ]
 # Grouped card numbers come before phone numbers, which they could pass for. Look-behinds let each pattern start only at the edge of a run, so long runs are read once.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "address": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)",
     "number": r"(?<!\d)(?:\d{13,19}|(?:\d{4} ){3}\d{4}|(?:\d{4}-){3}\d{4}|\d{3}-\d{2}-\d{4})(?!\d)",
     "phone": rf"(?<![\d+])(?:{'|'.join(f'{p}(?!\\d|[.-]\\d)' for p in PHONES)})",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}[A-Z0-9]{11,30}(?![\p{L}\p{N}])",
-    "person": rf"(?=[FHMSГг])(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? {NAME}(?: (?!(?:{MALE_TITLES}|{FEMALE_TITLES})\b){NAME})?",
+    "person": rf"(?=[DFHMPSГгΚ])(?<!\p{{L}}){TITLES}\.? (?:{TITLES}\.? )?{NAME}(?: (?!{TITLES}\b){NAME})?",
 }
 ANY = "|".join(PATTERNS.values())
 # Every other kind has one of these; texts without them need no search for the costly patterns.
@@ -48,11 +57,19 @@ MARKS = "[0-9@]"
 # Syllables of invented names and mailboxes, one for each hexadecimal digit of a digest.
 LATIN = "ba de fi go ka le mi no pa re si to va we zu lo".split()
 CYRILLIC = "ба де фи го ка ле ми но па ре си то ва ве зу ло".split()
+GREEK = "βα δε φι γο κα λε μι νο πα ρε σι το βο ζε ζυ λο".split()
+# Per script: its syllables, and how names of men, of women, of either and of families end.
+SCRIPTS = {
+    "IsCyrillic": (CYRILLIC, "н", "на", "й", "р"), "IsGreek": (GREEK, "ς", "να", "ι", "ρης"), "L": (LATIN, "n", "na", "y", "r"),
+}
+# Rounds of the permutation of numbers.
+ROUNDS = 6
 
 
 def _kind(found: Column) -> Column:
     tests = {kind: found.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
-    return F.coalesce(*[F.when(test, F.lit(kind)) for kind, test in tests.items()], F.lit("number"))
+    # What was only recognised by the word before it is a telephone number.
+    return F.coalesce(*[F.when(test, F.lit(kind)) for kind, test in tests.items()], F.lit("phone"))
 
 
 def _digits(text: Column) -> Column:
@@ -71,8 +88,9 @@ def _entities(found: Column) -> Column:
     surrogate where it occurs alone. Spelling variants of an address or a number are the same entity.
     """
     kind = _kind(found)
-    words = F.split(F.regexp_replace(found, rf"^(?:{MALE_TITLES}|{FEMALE_TITLES})\.? ", ""), " ")
-    given = F.when(found.rlike(f"^(?:{MALE_TITLES})\\b"), F.lit("male:")).otherwise(F.lit("female:"))
+    words = F.split(F.regexp_replace(found, rf"^(?:{TITLES}\.? )+", ""), " ")
+    titled = lambda titles: found.rlike(rf"^(?:{OTHER_TITLES})?\.? ?(?:{titles})\b")
+    given = F.when(titled(MALE_TITLES), F.lit("male:")).when(titled(FEMALE_TITLES), F.lit("female:")).otherwise(F.lit("either:"))
     person = F.transform(words, lambda w, i: F.concat(F.when(i < F.size(words) - 1, given).otherwise(F.lit("family:")), w))
     value = (
         F.when(kind.isin("email", "address"), F.lower(found))
@@ -89,57 +107,76 @@ def _syllables(digest: Column, count: Column, table: list[str]) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), count), pick), "")
 
 
-def _checked(digits: Column) -> Column:
-    """``digits`` with the last one set so that the Luhn sum of the whole is a multiple of ten."""
-    body = F.left(digits, F.length(digits) - 1)
+def _luhn(body: Column) -> Column:
+    """The digit that makes the Luhn sum of ``body`` and itself a multiple of ten."""
     total = F.aggregate(
         F.split(F.reverse(body), ""),
         F.struct(F.lit(0).alias("sum"), F.lit(2).alias("by")),
         lambda a, d: F.struct(
-            (a["sum"] + F.floor(d.cast("int") * a["by"] / 10).cast("int") + d.cast("int") * a["by"] % 10).alias("sum"),
+            (a["sum"] + F.floor(F.coalesce(d.try_cast("int"), F.lit(0)) * a["by"] / 10).cast("int") + F.coalesce(d.try_cast("int"), F.lit(0)) * a["by"] % 10).alias("sum"),
             (3 - a["by"]).alias("by"),
         ),
         lambda a: a["sum"],
     )
-    return F.concat(body, ((10 - total % 10) % 10).cast("string"))
+    return (10 - total % 10) % 10
+
+
+def _permuted(digits: Column, key: str) -> Column:
+    """``digits`` mapped one to one to others of the same length, by a keyed Feistel network."""
+    half = F.floor(F.length(digits) / 2).cast("int")
+
+    def mix(a: Column, n: Column) -> Column:
+        drawn = F.conv(F.left(F.sha2(F.concat_ws("\0", F.lit(key), n.cast("string"), F.length(digits).cast("string"), a["right"]), 256), F.lit(15)), 16, 10)
+        size = F.length(a["left"])
+        moved = (F.coalesce(a["left"].try_cast("long"), F.lit(0)) + drawn.cast("long")) % F.pow(F.lit(10), size).cast("long")
+        return F.struct(a["right"].alias("left"), F.when(size == 0, "").otherwise(F.lpad(moved.cast("string"), size, "0")).alias("right"))
+
+    start = F.struct(F.left(digits, half).alias("left"), F.substring(digits, half + 1, F.length(digits)).alias("right"))
+    return F.aggregate(F.array(*map(F.lit, range(ROUNDS))), start, mix, lambda a: F.concat(a["left"], a["right"]))
+
+
+def _other_number(digits: Column, key: str) -> Column:
+    """Another number of the same length, whose check digit is right if that of ``digits`` is; never the same for two numbers."""
+    body, last = F.left(digits, F.length(digits) - 1), F.right(digits, F.lit(1)).cast("int")
+    moved = F.when(F.length(digits) > 1, _permuted(body, key)).otherwise("")
+    shift = F.when(F.length(digits) > 1, _luhn(moved) - _luhn(body)).otherwise(3)
+    return F.concat(moved, F.pmod(last + shift, F.lit(10)).cast("string"))
 
 
 def _surrogate(entity: Column, attempt: Column, key: str) -> Column:
     """A replacement for ``entity`` that only the holder of ``key`` can recompute."""
     kind, value = F.substring_index(entity, ":", 1), F.regexp_replace(entity, "^[a-z]+:", "")
     digest = F.sha2(F.concat_ws("\0", F.lit(key), entity, attempt.cast("string")), 256)
-    decimals = F.concat(*[F.right(F.lpad(F.conv(F.substring(digest, k, 15), 16, 10), 19, "0"), F.lit(15)) for k in (1, 16, 31)])
-    number = F.concat(
-        # A leading digit of 2 to 9 is valid for phone numbers and cards.
-        (F.left(decimals, F.lit(1)).cast("int") % 8 + 2).cast("string"),
-        F.substring(decimals, F.lit(2), F.length(_digits(value)) - 1),
-    )
     octets = [F.conv(F.substring(digest, 2 * k + 1, 2), 16, 10).cast("int") for k in range(4)]
+
     # Names grow by a syllable with each attempt, so there is always a free one.
-    cyrillic = value.rlike(r"^\p{IsCyrillic}")
-    stem = lambda size: F.initcap(
-        F.when(cyrillic, _syllables(digest, attempt + size, CYRILLIC)).otherwise(_syllables(digest, attempt + size, LATIN))
-    )
-    end = lambda latin, other: F.when(cyrillic, F.lit(other)).otherwise(F.lit(latin))
+    def name(size: int, ending: int) -> Column:
+        made = {script: F.concat(F.initcap(_syllables(digest, attempt + size, parts[0])), F.lit(parts[ending])) for script, parts in SCRIPTS.items()}
+        return F.coalesce(*[F.when(value.rlike(rf"^\p{{{script}}}"), text) for script, text in made.items()])
+
     return (
         F.when(kind == "email", F.concat(_syllables(digest, attempt + 10, LATIN), F.lit("@example.com")))
         .when(kind == "address", F.concat_ws(".", (octets[0] % 223 + 1).cast("string"), *[o.cast("string") for o in octets[1:]]))
-        .when(kind == "male", F.concat(stem(3), end("n", "н")))
-        .when(kind == "female", F.concat(stem(3), end("na", "на")))
-        .when(kind == "family", F.concat(stem(4), end("r", "р")))
-        .when((kind == "number") & F.call_function("luhn_check", value), _checked(number))
-        .otherwise(number)
+        .when(kind == "male", name(3, 1))
+        .when(kind == "female", name(3, 2))
+        .when(kind == "either", name(3, 3))
+        .when(kind == "family", name(4, 4))
+        .otherwise(_other_number(_digits(value), key))
     )
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(entity, surrogate) for the distinct values of column ``entity``, without collisions.
 
-    A surrogate that another entity of its kind has already, or that is itself an entity of the
+    Numbers are permuted, so two of a length never share a surrogate, however many there are. A name or
+    address that another entity of its kind has already, or that is itself an entity of the
     corpus, is drawn again until all are distinct.
     """
     kind = F.substring_index("entity", ":", 1)
-    named = materialize(entities.select("entity").distinct().withColumn("attempt", F.lit(0)))
+    every = materialize(entities.select("entity").distinct())
+    permuted = kind.isin("number", "phone", "account")
+    numbers = every.where(permuted).select("entity", _surrogate(F.col("entity"), F.lit(0), key).alias("surrogate"))
+    named = every.where(~permuted).withColumn("attempt", F.lit(0))
     while True:
         drawn = named.withColumn("surrogate", _surrogate(F.col("entity"), F.col("attempt"), key))
         taken = Window.partitionBy(kind, "surrogate").orderBy("entity")
@@ -149,7 +186,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
         )
         drawn = materialize(drawn.select("entity", "attempt", "surrogate", (F.col("again") | F.col("real").isNotNull()).alias("again")))
         if drawn.where("again").isEmpty():
-            return drawn.select("entity", "surrogate")
+            return drawn.select("entity", "surrogate").union(numbers)
         named = drawn.select("entity", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
 
 
@@ -169,7 +206,7 @@ def _filled(found: Column, digits: Column) -> Column:
 
 def _with_known_names(names: Column) -> Column:
     """The pattern of all personal data in a text, with the names among the entities ``names`` on their own."""
-    people = F.filter(F.map_keys(names), lambda e: e.rlike("^(?:male|female|family):"))
+    people = F.filter(F.map_keys(names), lambda e: e.rlike("^(?:male|female|either|family):"))
     # In descending order a name comes before those that it begins with.
     known = F.sort_array(F.array_distinct(F.transform(people, lambda e: F.substring_index(e, ":", -1))), asc=False)
     alone = F.concat(F.lit(rf"{ANY}|(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}\p{{N}}])(?:"), F.array_join(known, "|"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
@@ -178,13 +215,15 @@ def _with_known_names(names: Column) -> Column:
 
 def _replacement(found: Column, names: Column) -> Column:
     kind = _kind(found)
-    alone = F.coalesce(*[names[F.concat(F.lit(f"{part}:"), found)] for part in ("family", "male", "female")])
+    alone = F.coalesce(*[names[F.concat(F.lit(f"{part}:"), found)] for part in ("family", "male", "female", "either")])
     parts = F.transform(_entities(found), lambda e: names[e])
-    title = F.regexp_extract(found, rf"^(?:{MALE_TITLES}|{FEMALE_TITLES})\.? ", 0)
+    title = F.regexp_extract(found, rf"^(?:{TITLES}\.? )+", 0)
     plain = F.array_join(parts, " ")
+    # Names in capitals stay so.
+    like = lambda text, name: F.when(text.rlike(r"^[^\p{Ll}]{2,}$"), F.upper(name)).otherwise(name)
     return (
-        F.when(found.rlike(f"^{NAME}$"), alone)
-        .when(kind == "person", F.concat(title, plain))
+        F.when(found.rlike(f"^{NAME}$"), like(found, alone))
+        .when(kind == "person", F.concat(title, like(F.replace(found, title, F.lit("")), plain)))
         .when(kind == "email", F.when(found == F.upper(found), F.upper(plain)).otherwise(plain))
         .when(kind == "address", plain)
         .otherwise(_filled(found, plain))
@@ -223,8 +262,9 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
 def documents_without_personal_data(spark, data_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data.
 
-    The key is the session's ``spark.farelake.surrogates.key``; set your own and keep it secret.
+    The key is the session's ``spark.farelake.surrogates.key``. Keep it secret, and use it again for
+    surrogates that match those of an earlier run. Without it each run draws a key of its own.
     """
-    key = spark.conf.get("spark.farelake.surrogates.key", "not secret")
+    key = spark.conf.get("spark.farelake.surrogates.key", None) or secrets.token_hex(32)
     done = replace_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), key)
     return done.select("row.doc_id", F.col("clean").alias("text"), "entities")

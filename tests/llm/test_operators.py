@@ -263,3 +263,58 @@ def test_short_secrets_after_their_name_are_found(spark):
     run = "0123456789abcdef" * 2
     assert values('pwd: "S3cure!pass"') == ["S3cure!pass"] and values("token hunter2, then") == ["hunter2"]
     assert values(f"api_key={run}") == values(f'token = "{run}"') == values(f"commit {run}") == [run]
+
+
+def test_numbers_never_share_a_surrogate(spark):
+    # All two-digit numbers, so there is no free one to escape to; valid card numbers; and single digits.
+    numbers = [f"phone:{n:02d}" for n in range(100)] + [f"phone:{n}" for n in range(10)] + [f"number:{4111111111110000 + n}" for n in range(3000)]
+    got = dict(map(tuple, pii.surrogates(spark.createDataFrame([(n,) for n in numbers], "entity string"), "k").collect()))
+    assert {v for k, v in got.items() if len(k) == 8} == {f"{n:02d}" for n in range(100)}
+    for size in (7, 23):
+        mine = [k for k in numbers if len(k) == size]
+        assert len({got[k] for k in mine}) == len(mine) and all(len(got[k]) == len(k.split(":")[1]) for k in mine)
+        assert all(got[k] != k.split(":")[1] for k in mine)
+    luhn = lambda n: sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(n))) % 10
+    assert all(luhn(k.split(":")[1]) == luhn(v) for k, v in got.items() if len(k) == 23)
+
+
+def test_long_runs_of_personal_data_need_no_stack(spark):
+    # Invented: an address of 100,000 parts, a name of as many, and other endless repetitions.
+    texts = ["a@b" + ".c" * 100_000, "Mr. Ab" + "-Ab" * 100_000, "Mr. " + "A'" * 100_000, "1 " * 100_000, "+1" + " 1" * 100_000, "Dr. " * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert pii.replace_personal_data(docs, "k").count() == len(texts)
+    clean = {r.row.doc_id: r.clean for r in pii.replace_personal_data(docs.where("doc_id < 2"), "k").collect()}
+    assert clean[0].endswith("@example.com") and len(clean[0]) < 100 and "-Ab" not in clean[1]
+
+
+def test_titles_scripts_and_plain_numbers(spark):
+    # Invented people and numbers.
+    texts = ["Dr. Jane Doe met MR. SMITH.", "Prof. Dr. Weber", "Mr. Παπαδόπουλος and г-н Иванов", "order 612345678 of 2026"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    a, b, c, d = (r.clean for r in pii.replace_personal_data(docs, "k").orderBy("row.doc_id").collect())
+    words = a.split()
+    assert words[0] == "Dr." and words[4] == "MR." and words[5].isupper() and not any(x in a for x in ("Jane", "Doe", "SMITH"))
+    assert b.startswith("Prof. Dr. ") and "Weber" not in b
+    greek, russian = c.split()[1], c.split()[4]
+    assert "α" <= greek[-1].lower() <= "ώ" and greek != "Παπαδόπουλος" and "а" <= russian[-1] <= "я" and russian != "Иванов"
+    assert d == texts[3]
+
+
+def test_secrets_in_odd_tables_and_with_one_label(spark, odd_docs, no_docs):
+    # Invented credentials.
+    docs = spark.createDataFrame([(1, "token = 0123456789abcdef0123456789abcdef"), (2, None), (3, "")], "doc_id long, text string")
+    findings = lambda *labels: spark.createDataFrame([(f"password: hunter{i}", label) for i, label in enumerate(labels)], "text string, is_secret boolean")
+    assert secrets.find_secrets(no_docs, secrets.example_findings(no_docs)).count() == 0
+    assert secrets.find_secrets(docs, findings()).count() == secrets.find_secrets(docs, findings(False, False)).count() == 0
+    assert [r.doc_id for r in secrets.find_secrets(docs, findings(True, None)).collect()] == [1]
+    assert secrets.find_secrets(odd_docs, secrets.example_findings(odd_docs)).columns == ["doc_id", "start", "end", "value", "score"]
+
+
+def test_secrets_of_held_out_texts(spark, sf001):
+    # The examples of half the documents train the forest, those of the others are searched.
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    half = lambda n: secrets.example_findings(docs.where(f"doc_id % 2 = {n}"))
+    unseen = half(1).withColumn("doc_id", F.monotonically_increasing_id()).cache()
+    found = {r.doc_id for r in secrets.find_secrets(unseen, half(0)).select("doc_id").distinct().collect()}
+    rows = unseen.collect()
+    assert sum((r.doc_id in found) == r.is_secret for r in rows) >= 0.93 * len(rows)
