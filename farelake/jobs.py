@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.plans import analytics, approximate, cleaning, connections, journeys, models, network, pipeline, reports
+from farelake.plans import analytics, approximate, cleaning, connections, daily_load, journeys, models, network, pipeline, reports
 from farelake.schemas import CLEAN_ITINERARY_COLUMNS, CLEAN_ITINERARY_FIELDS
 from farelake.session import job_folder
 from farelake.sources.files import read_input, read_table, read_zone
@@ -295,6 +295,16 @@ def nightly_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.nightly_report_run(export, f"{root}/raw", f"{root}/transformed", store)
 
 
+def daily_load_run(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Load the exports that arrived in ``data_dir`` since the last run and renew the ten reports; return the load log.
+
+    ``data_dir`` has a folder ``export=<name>`` of header CSV files for each export, moved there when
+    complete. Runs with the same ``state`` folder continue one another; by default that is the job's.
+    """
+    root = state or job_folder(spark, "daily_load")
+    return daily_load.daily_load_run(spark, data_dir.rstrip("/"), root, _report_store(spark, root))
+
+
 def export_report_to_database(
     spark: SparkSession,
     data_dir: str,

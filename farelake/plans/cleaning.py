@@ -91,6 +91,23 @@ def quarantine_bad_itineraries(raw: DataFrame) -> DataFrame:
     return project_then_keep(raw, columns, lambda row: row.getField("reasons") != "")
 
 
+def checked_itineraries(raw: DataFrame) -> DataFrame:
+    """Every raw row, parsed once: cleaned in ``clean``, or set aside in ``dropped``; the other one is NULL.
+
+    ``clean`` holds the typed columns and ``dropped`` the raw ones with the reasons, as
+    :func:`clean_itineraries` and :func:`quarantine_bad_itineraries` give them. The search date and
+    columns that are not in the export's layout stand beside them.
+    """
+    typed = typed_columns()
+    extra = [c for c in raw.columns if c not in RAW_ITINERARY_COLUMNS]
+    reasons = null_reasons(typed)
+    clean = F.struct(*[expr.alias(name) for name, expr in typed.items()])
+    dropped = F.struct(*RAW_ITINERARY_COLUMNS, reasons.alias("reasons"))
+    return raw.select(
+        "searchDate", *extra, F.when(reasons == "", clean).alias("clean"), F.when(reasons != "", dropped).alias("dropped")
+    )
+
+
 def quarantine_summary(quarantined: DataFrame) -> DataFrame:
     """The quarantine reduced to id, legId and reasons."""
     return quarantined.select("id", "legId", "reasons")

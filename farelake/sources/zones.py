@@ -24,6 +24,19 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``, sorted; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the files under ``path``: their names, sizes and modification times."""
     fs, hpath = _fs(spark, path)
