@@ -46,31 +46,26 @@ def simhash(texts: pd.Series) -> pd.Series:
     return pd.Series(np.array([fingerprint(t) for t in texts], np.uint64).view(np.int64))
 
 
-# The lower bit of each two-bit segment in half a fingerprint.
-LOW_OF_PAIRS = 0x55555555
-SEGMENTS = 16
+HALF_BITS = 32
 MAX_BITS = 3
 
 
 def close_pairs(fingerprints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     """(a, b) for all pairs of distinct values of column ``fp`` that differ in at most ``bits`` <= 3 bits.
 
-    Each fingerprint is mapped to the numbers of set bits in its 32 two-bit segments. The
-    Manhattan distance of two such vectors never exceeds the bits in which the fingerprints
-    differ, so within three bits one half of the vectors is at most one apart: the halves are
-    equal, or one has one more bit in a single segment. Both cases are equality joins on grid
-    cells. Pairs found so are verified on the fingerprints themselves.
+    Each fingerprint is mapped to the numbers of set bits in its segments. The Manhattan distance
+    of two such vectors never exceeds the bits in which the fingerprints differ, so within three
+    bits one half of the vectors is at most one apart: the halves are equal, or one has one more
+    bit in a single segment. Both cases are equality joins on grid cells. Segments are one bit
+    wide: wider ones save few rows, but put hundreds of times more unlike fingerprints into a
+    cell. Pairs found so are verified on the fingerprints themselves.
     """
     if not 0 <= bits <= 3:
         raise ValueError("bits must be between 0 and 3")
-    pairs = [F.shiftrightunsigned("fp", n).bitwiseAND(F.lit(LOW_OF_PAIRS)) for n in (0, 1, 32, 33)]
-    halves = F.array(pairs[0] + pairs[1], pairs[2] + pairs[3])
+    halves = F.array(F.col("fp").bitwiseAND(F.lit((1 << HALF_BITS) - 1)), F.shiftrightunsigned("fp", HALF_BITS))
     cells = fingerprints.select("fp", F.posexplode(halves).alias("half", "cell"))
-    # A segment holds at most two set bits, so it can gain one unless it has two.
-    steps = F.array(*[F.lit(1 << (2 * k)).cast("long") for k in range(SEGMENTS)])
-    gains = F.transform(
-        F.filter(steps, lambda s: F.col("cell").bitwiseAND(s * 2) == 0), lambda s: F.col("cell") + s
-    )
+    steps = F.array(*[F.lit(1 << k).cast("long") for k in range(HALF_BITS)])
+    gains = F.transform(F.filter(steps, lambda s: F.col("cell").bitwiseAND(s) == 0), lambda s: F.col("cell") + s)
     reach = cells.select(F.col("fp").alias("a"), "half", F.col("cell").alias("own"), F.explode(F.concat(F.array("cell"), gains)).alias("cell"))
     found = reach.join(cells.withColumnRenamed("fp", "b"), ["half", "cell"])
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits
