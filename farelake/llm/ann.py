@@ -189,7 +189,9 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, vec_id
     entry = Window.partitionBy("vector").orderBy("vec_id")
     entries = rows.distinct().withColumn("n", F.row_number().over(entry)).where(F.col("n") <= k + 1)
     entries = materialize(entries.groupBy("vector").agg(F.collect_list("vec_id").alias("ids")))
-    asked = valid_vectors(queries, vec_id, vector).groupBy("vector").agg(F.collect_set("vec_id").alias("asking"))
+    askers = valid_vectors(queries, vec_id, vector)
+    # Queries with equal vectors are searched once, under the smallest of their ids.
+    asked = askers.groupBy("vector").agg(F.min("vec_id").alias("query"))
     n = entries.count()
     lists = 1 << min(max(0, (n // LIST_VECTORS).bit_length() - 1), MAX_LISTS.bit_length() - 1)
     chosen = entries.select("vector").where(F.pmod(F.xxhash64("vector"), F.lit(max(1, n // FIT_VECTORS))) == 0)
@@ -215,7 +217,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, vec_id
                 keep = found[(near <= ratio * (near[0] or 1.0)) | (np.arange(len(near)) < LEAST_LISTS)]
                 row += [i] * len(keep)
                 lists += keep.tolist()
-            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row, pa.int64())).columns, pa.array(lists, pa.int32())], names=["vector", "asking", "list"])
+            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row, pa.int64())).columns, pa.array(lists, pa.int32())], names=["vector", "query", "list"])
 
     def blocks(listed: DataFrame, name: str, *columns: str) -> DataFrame:
         """``listed`` packed into rows of about BLOCK vectors of one list."""
@@ -245,15 +247,14 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, vec_id
                     )
 
     vectors = T.ArrayType(T.DoubleType())
-    of = lambda ids: T.StructType([T.StructField("vector", vectors), T.StructField(ids, T.ArrayType(T.LongType())), T.StructField("list", T.IntegerType())])
-    # Queries with equal vectors are searched once, under the smallest of their ids.
-    routed = asked.mapInArrow(route, of("asking")).select("list", "vector", F.array_min("asking").alias("query"))
-    posted = blocks(entries.mapInArrow(post, of("ids")), "posted", "vector", "ids")
+    of = lambda name, kind: T.StructType([T.StructField("vector", vectors), T.StructField(name, kind), T.StructField("list", T.IntegerType())])
+    routed = asked.mapInArrow(route, of("query", T.LongType()))
+    posted = blocks(entries.mapInArrow(post, of("ids", T.ArrayType(T.LongType()))), "posted", "vector", "ids")
     pairs = blocks(routed, "asked", "vector", "query").join(posted, "list").select("asked", "posted")
     found = pairs.mapInArrow(compare, "query long, vec_id long, score double")
     # A border vector is found on several lists.
     found = found.groupBy("query", "vec_id").agg(F.min("score").alias("score"))
-    names = asked.select(F.array_min("asking").alias("query"), F.explode("asking").alias("query_id"))
+    names = askers.join(asked, "vector").select("query", F.col("vec_id").alias("query_id")).distinct()
     order = Window.partitionBy("query").orderBy("score", "vec_id")
     short = found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
