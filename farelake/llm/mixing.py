@@ -139,9 +139,9 @@ def plan_mix(
 
     ``row`` holds the document's own columns, so that none can clash. ``places`` lists a
     (shard, order) for each copy taken, at most three; it is empty for a document left out. A
-    source's taken words miss its target by less than one document, and a long one that doesn't fit is passed over. ``shards``, a power of two, follows
-    from the number of words unless given. NULL is a source of its
-    own; a NULL text has no words. Rows equal in id and text are taken together. The same rows
+    source's taken words miss its target by less than one document, and a long one that doesn't fit
+    is passed over. ``shards``, a power of two, follows from the number of words unless given. NULL
+    is a source of its own; a NULL text has no words. Rows equal in id and text are taken together. The same rows
     give the same mix, however they are stored.
     """
     rows = docs.select(
@@ -150,7 +150,9 @@ def plan_mix(
         count_words(docs[text].cast("binary")).alias("size"),
         _unit(seed, docs[doc_id], F.xxhash64(docs[text])).alias("u"),
     )
-    sizes = materialize(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
+    # The texts are read twice: for these narrow rows, from which the mix is planned, and at the end.
+    narrow = materialize(rows.drop("row"))
+    sizes = materialize(narrow.groupBy("source").agg(F.sum("size").alias("source_size")))
     if shards is None:
         shards = 1 << (int(sizes.agg(F.sum("source_size")).first()[0] or 0) // SHARD_WORDS).bit_length()
     targets = source_targets(sizes).withColumns(
@@ -160,12 +162,16 @@ def plan_mix(
         }
     )
     targets = small_or_shuffled(targets)
-    joined = rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    blocked = joined.withColumn(
-        "block",
-        F.when(F.col("size") > block_words * LONG_SHARE, -1 - (F.col("u") * float(1 << 53)).cast("long"))
-        .otherwise(F.floor(F.col("u") * F.greatest("cuts", F.lit(1)))),
-    )
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        joined = rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+        return joined.withColumn(
+            "block",
+            F.when(F.col("size") > block_words * LONG_SHARE, -1 - (F.col("u") * float(1 << 53)).cast("long"))
+            .otherwise(F.floor(F.col("u") * F.greatest("cuts", F.lit(1)))),
+        )
+
+    blocked = in_blocks(narrow)
 
     # What each source's last pass takes: first long documents, then blocks, then single documents.
     key = ["source_no", "block"]
@@ -239,7 +245,7 @@ def plan_mix(
         F.filter(F.coalesce("draws", F.array()), taken),
         lambda d: F.struct(d["shard"].alias("shard"), order(d).alias("order")),
     )
-    return blocked.join(drawn, key, "left").select("row", "size", "source_size", "target", places.alias("places"))
+    return in_blocks(rows).join(drawn, key, "left").select("row", "size", "source_size", "target", places.alias("places"))
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
