@@ -26,6 +26,8 @@ MAX_REPEATS = 3
 # Words of a block, on average, and of an output shard, at most about.
 BLOCK_WORDS = 200_000
 SHARD_WORDS = 4_000_000
+# Most blocks of a corpus, about. Larger corpora have longer blocks, so that one task can order a source's blocks.
+MAX_BLOCKS = 2_000_000
 # A document with more than this share of a block's words is a block of its own.
 LONG_SHARE = 1 / 8
 
@@ -140,7 +142,8 @@ def plan_mix(
     ``row`` holds the document's own columns, so that none can clash. ``places`` lists a
     (shard, order) for each copy taken, at most three; it is empty for a document left out. A
     source's taken words miss its target by less than one document, and a long one that doesn't fit
-    is passed over. ``shards``, a power of two, follows from the number of words unless given. NULL
+    is passed over. ``shards``, a power of two, follows from the number of words unless given, and
+    blocks are longer than ``block_words`` where there would be over two million. NULL
     is a source of its own; a NULL text has no words. Rows equal in id and text are taken together. The same rows
     give the same mix, however they are stored.
     """
@@ -153,8 +156,10 @@ def plan_mix(
     # The texts are read twice: for these narrow rows, from which the mix is planned, and at the end.
     narrow = materialize(rows.drop("row"))
     sizes = materialize(narrow.groupBy("source").agg(F.sum("size").alias("source_size")))
+    total = int(sizes.agg(F.sum("source_size")).first()[0] or 0)
+    block_words = max(block_words, total // MAX_BLOCKS)
     if shards is None:
-        shards = 1 << (int(sizes.agg(F.sum("source_size")).first()[0] or 0) // SHARD_WORDS).bit_length()
+        shards = 1 << (total // max(SHARD_WORDS, 20 * block_words)).bit_length()
     targets = source_targets(sizes).withColumns(
         {
             "source_no": F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")),
