@@ -13,17 +13,6 @@ from pyspark.sql import functions as F
 from farelake.operators.joins import attach
 
 
-def with_group_stats(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
-    """Every row of ``df`` with per-group measures over ``keys`` attached.
-
-    Same result as ``measure.over(Window.partitionBy(keys))``, but computed as a grouped
-    aggregate (partial aggregation before the shuffle) joined back on the keys, so the full
-    rows are not shuffled by a possibly skewed key.
-    """
-    stats = df.groupBy(*keys).agg(*[m.alias(name) for name, m in measures.items()])
-    return attach(df, stats, keys)
-
-
 def running_total_over_groups(
     grouped: DataFrame, keys: list[str], order: list[str], value: str, out: str
 ) -> DataFrame:
@@ -91,8 +80,3 @@ def row_rank_by_group_value(groups: DataFrame, value: str, weight: str, out: str
     tied = Window.partitionBy(value)
     lower = F.sum(weight).over(upto) - F.sum(weight).over(tied)
     return groups.withColumn(out, (lower + 1).cast("int"))
-
-
-def with_row_number(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Numbers rows 1..n within each group of ``keys`` along ``order``."""
-    return df.withColumn("__rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

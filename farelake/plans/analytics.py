@@ -150,16 +150,14 @@ def fare_outliers_by_route(clean: DataFrame, threshold: int = 3) -> DataFrame:
 def route_monthly_rollup(clean: DataFrame) -> DataFrame:
     """Income and counts at route-month (0), origin-month (1), origin (2) and overall (3) levels.
 
-    One ``rollup`` over (origin, month, destination): a single aggregation emits all four.
+    The rows are first reduced to the lowest level, so the ``rollup`` repeats only the few rows per
+    route and month for each of the four levels.
     """
-    rolled = (
-        clean.withColumn("month", month_of("flightDate"))
-        .rollup("startingAirport", "month", "destinationAirport")
-        .agg(
-            F.sum("totalFare").alias("__income"),
-            F.count(F.lit(1)).alias("itineraries"),
-            F.grouping_id().alias("__gid"),
-        )
+    monthly = clean.groupBy("startingAirport", month_of("flightDate").alias("month"), "destinationAirport").agg(
+        F.sum("totalFare").alias("__income"), F.count(F.lit(1)).alias("itineraries")
+    )
+    rolled = monthly.rollup("startingAirport", "month", "destinationAirport").agg(
+        F.sum("__income").alias("__income"), F.sum("itineraries").alias("itineraries"), F.grouping_id().alias("__gid")
     )
     level = (
         F.when(F.col("__gid") == 0, 0).when(F.col("__gid") == 1, 1).when(F.col("__gid") == 3, 2).otherwise(3)

@@ -47,16 +47,6 @@ def typed_columns(require_hours_and_minutes: bool = False) -> dict[str, Column]:
     }
 
 
-def type_itineraries(raw: DataFrame, require_hours_and_minutes: bool = False) -> DataFrame:
-    """Raw rows with the cleaned types, before any row is dropped.
-
-    Columns not in the export layout pass through unchanged after the typed ones.
-    """
-    typed = typed_columns(require_hours_and_minutes)
-    extra = [c for c in raw.columns if c not in RAW_ITINERARY_COLUMNS]
-    return raw.select(*[expr.alias(name) for name, expr in typed.items()], *extra)
-
-
 def clean_itineraries(raw: DataFrame, require_hours_and_minutes: bool = False) -> DataFrame:
     """The cleaned itineraries: typed, three unused columns dropped, incomplete rows removed.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import month_of, round_money
 from farelake.operators.aggregates import exact_mean, percent_where
-from farelake.operators.joins import attach
+from farelake.operators.joins import attach, materialize
 from farelake.operators.windows import rank_desc, row_rank_by_group_value, running_total, running_total_over_groups
 from farelake.schemas import ROUTE
 
@@ -21,6 +21,8 @@ ROUTE_KEYS = list(ROUTE)
 
 # Width in dollars of the fare bands that split one origin-day into blocks for running totals.
 FARE_BAND_WIDTH = 25
+# Rows of one origin, day and fare beyond which they are split further.
+POPULAR_FARE_ROWS = 500_000
 
 
 def route_avg_base_fare(clean: DataFrame) -> DataFrame:
@@ -107,23 +109,40 @@ def monthly_route_max_fare_rank(clean: DataFrame) -> DataFrame:
     )
 
 
-def airport_running_income(clean: DataFrame, fare_band_width: int = FARE_BAND_WIDTH) -> DataFrame:
+def popular_fares(rows: DataFrame, least: int) -> DataFrame:
+    """(startingAirport, flightDate, __popular): the fares that over ``least`` rows of an origin's day share."""
+    fares = rows.groupBy("startingAirport", "flightDate", "totalFare").count().where(F.col("count") > least)
+    return fares.groupBy("startingAirport", "flightDate").agg(F.collect_list("totalFare").alias("__popular"))
+
+
+def airport_running_income(
+    clean: DataFrame, fare_band_width: int = FARE_BAND_WIDTH, popular_rows: int = POPULAR_FARE_ROWS
+) -> DataFrame:
     """Row-level running fare total per origin over (flightDate, totalFare, legId).
 
     Rows equal on all three share one total; the total never resets by month. The sum is
     split into blocks of one flight day and one fare band, so a busy origin is spread over
-    many tasks; each block adds the exact total of the origin's earlier blocks. Cleaned
+    many tasks; each block adds the exact total of the origin's earlier blocks. A fare that over
+    ``popular_rows`` rows of a day share has blocks of its own, by the start of the leg id. Cleaned
     rows have no NULL keys, so the block totals join back on plain equality.
     """
     rows = clean.select("legId", "startingAirport", "flightDate", "totalFare")
-    band = F.floor(F.col("totalFare") / F.lit(fare_band_width)).cast("long")
+    blocks = {"__day": F.col("flightDate"), "__band": F.floor(F.col("totalFare") / F.lit(fare_band_width)).cast("long")}
+    popular = materialize(popular_fares(rows, popular_rows))
+    if not popular.isEmpty():
+        rows = attach(rows, popular, ["startingAirport", "flightDate"], how="left", null_safe=False)
+        fares = F.coalesce("__popular", F.array().cast("array<decimal(12,2)>"))
+        is_popular = F.array_contains(fares, F.col("totalFare"))
+        # Even numbers lie between the popular fares, odd ones are the popular fares.
+        blocks["__step"] = 2 * F.size(F.filter(fares, lambda f: f < F.col("totalFare"))) + is_popular.cast("int")
+        blocks["__legs"] = F.when(is_popular, F.substring("legId", 1, 2)).otherwise("")
     running = running_total(
         rows,
         keys=["startingAirport"],
         order=["flightDate", "totalFare", "legId"],
         value="totalFare",
         out="__cum",
-        blocks={"__day": F.col("flightDate"), "__band": band},
+        blocks=blocks,
         null_keys=False,
     )
     return running.select(
