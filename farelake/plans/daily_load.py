@@ -46,8 +46,11 @@ def new_deliveries(spark: SparkSession, landing: str, root: str) -> dict[str, st
 
 
 def replace_exports(rows: DataFrame, zone: str, without_rows: list[str]) -> None:
-    """Replace in ``zone`` the exports that ``rows`` holds, and empty those named in ``without_rows``."""
-    write_zone(rows.hint("rebalance", EXPORT), zone, partition_by=[EXPORT], replace_partitions_only=True)
+    """Replace in ``zone`` the exports that ``rows`` holds, and empty those named in ``without_rows``.
+
+    The rows come from files of one export each, so they are written where they are.
+    """
+    write_zone(rows, zone, partition_by=[EXPORT], replace_partitions_only=True)
     for name in without_rows:
         folder = f"{zone}/{EXPORT}={name}"
         if folder_exists(rows.sparkSession, folder):

@@ -38,9 +38,10 @@ def load_exports(spark: SparkSession, landing: str, exports: list[str], raw_zone
     """Load exports into the raw zone; one loaded before is replaced, all others stay.
 
     The zone has one folder for each export, and only the folders of the delivered ones are written.
-    An export without rows replaces nothing.
+    An export without rows replaces nothing. Each delivered file belongs to one export, so rows are
+    written by the task that read them and no export gets more files than it was delivered in.
     """
-    rows = read_exports(spark, landing, exports).hint("rebalance", EXPORT)
+    rows = read_exports(spark, landing, exports)
     write_zone(rows, raw_zone, partition_by=[EXPORT], replace_partitions_only=True)
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from farelake import jobs
-from farelake.plans import cleaning, reports
+from farelake.plans import cleaning, daily_load, reports
 from farelake.schemas import CLEAN_ITINERARY_COLUMNS, RAW_ITINERARY_COLUMNS, RAW_ITINERARY_SCHEMA
 from farelake.sources import exports
 
@@ -60,6 +60,21 @@ def test_runs_equal_a_full_rebuild(spark, tmp_folder):
         assert rows_of(spark.read.parquet(f"{state}/reports/{name}")) == rows_of(build(clean)), name
 
 
+def test_rows_are_written_to_the_zones_without_a_shuffle(spark, tmp_folder, monkeypatch):
+    plans = {}
+
+    def noted(rows, path, *args, write=exports.write_zone, **kwargs):
+        plans[path.rsplit("/", 1)[1]] = rows._jdf.queryExecution().toString()
+        write(rows, path, *args, **kwargs)
+
+    for module in (exports, daily_load):
+        monkeypatch.setattr(module, "write_zone", noted)
+    deliver(spark, f"{tmp_folder}/landing", "a", [offer(1, "2026-04-01", "100.10"), offer(2, "2026-04-01", None)])
+    assert jobs.daily_load_run(spark, f"{tmp_folder}/landing", f"{tmp_folder}/state").count() == 1
+    for zone in ("raw", "transformed", "quarantine"):
+        assert "Exchange" not in plans[zone] and "Rebalance" not in plans[zone], zone
+
+
 def test_an_empty_landing_folder_gives_an_empty_log(spark, tmp_folder):
     assert jobs.daily_load_run(spark, f"{tmp_folder}/none", f"{tmp_folder}/state").count() == 0
 
